@@ -39,3 +39,23 @@ def write_table(df: DataFrame, folder: str) -> DataFrame:
     """Write a result table as Parquet and return it read back from storage."""
     df.write.mode("overwrite").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def read_if_present(spark: SparkSession, folder: str, schema: StructType) -> DataFrame | None:
+    """The Parquet table stored at ``folder``, or None when nothing is stored yet."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.schema(schema).parquet(folder)
+    except AnalysisException:
+        return None
+
+
+def append_new(df: DataFrame, folder: str, key: list[str]) -> None:
+    """Append the rows of ``df`` whose key is not stored at ``folder`` yet.
+
+    A rerun of the same batch therefore appends nothing. The stored keys meet the
+    batch in one shuffled anti join on the key."""
+    stored = read_if_present(df.sparkSession, folder, df.schema)
+    fresh = df if stored is None else df.join(stored.select(*key), key, "left_anti")
+    fresh.write.mode("append").parquet(folder)
