@@ -46,3 +46,20 @@ def ordered_position(
         .withColumn(out, (F.col("_off") + F.col("_local")).cast(dtype))
         .drop("_pid", "_local", "_off")
     )
+
+
+def top_k_per_group(
+    df: DataFrame, group: list[str], order: list[Column], k: int, spread: str, buckets: int = 32, out: str = "rank"
+) -> DataFrame:
+    """Rows ranked 1..k within each group by ``order`` (which must be total).
+
+    A group holding a large share of the rows is first cut into ``buckets``
+    salted sub-groups by a hash of the ``spread`` column; each sub-group keeps
+    its own top k, so the final ranking of a group sees at most ``buckets * k``
+    rows. The result is exact: a row outside its sub-group's top k cannot be in
+    the group's top k."""
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(F.col(spread)), F.lit(buckets)))
+    first = Window.partitionBy(*group, "_salt").orderBy(*order)
+    kept = salted.withColumn("_r", F.row_number().over(first)).filter(F.col("_r") <= k).drop("_r", "_salt")
+    final = Window.partitionBy(*group).orderBy(*order)
+    return kept.withColumn(out, F.row_number().over(final).cast("int")).filter(F.col(out) <= k)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rewatch.operators import pairs, reports, summaries, views
+from rewatch.operators import estimates, learned, pairs, reports, summaries, views
 from rewatch.sources.catalogue import load_catalogue
 
 
@@ -102,3 +102,19 @@ def co_viewed_pairs_weighted(spark: SparkSession, path: str) -> DataFrame:
 
 def co_viewing_components(spark: SparkSession, path: str) -> DataFrame:
     return pairs.co_viewing_components(load_catalogue(spark, path))
+
+
+def approx_distinct_viewers_per_title(spark: SparkSession, path: str) -> DataFrame:
+    return estimates.approx_distinct_viewers_per_title(load_catalogue(spark, path))
+
+
+def approx_top_titles_per_category(spark: SparkSession, path: str) -> DataFrame:
+    return estimates.approx_top_titles_per_category(load_catalogue(spark, path))
+
+
+def approx_co_viewed_pairs(spark: SparkSession, path: str) -> DataFrame:
+    return estimates.approx_co_viewed_pairs(load_catalogue(spark, path))
+
+
+def learned_title_suggestions(spark: SparkSession, path: str) -> DataFrame:
+    return learned.learned_title_suggestions(load_catalogue(spark, path))
