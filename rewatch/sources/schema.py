@@ -195,3 +195,14 @@ ERR_FUTURE_RELEASE = -20110
 # Availability labels of the title union.
 AVAILABLE = "DISPONIBLE"
 UNAVAILABLE = "INDISPONIBLE"
+
+# Declared column defaults: the value a new row gets when its batch lacks the
+# column ("now" is the batch's as_of). An explicit null is kept as null.
+AS_OF = "as_of"
+DEFAULTS: dict[str, dict[str, str]] = {
+    "users": {"signed_up_at": AS_OF, "newsletter": "N"},
+    "videos": {"released_at": AS_OF, "multi_language": "N"},
+    "archived_titles": {"released_at": AS_OF, "multi_language": "N"},
+    "shows": {"released_at": AS_OF, "multi_language": "N", "status": "ACTIVE"},
+    "viewings": {"viewed_at": AS_OF},
+}
