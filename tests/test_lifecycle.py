@@ -19,6 +19,7 @@ STORE_JOBS = [
     "publish_snapshot",
     "nightly_purge_expired",
     "nightly_release_due",
+    "nightly_maintenance",
     "archive_titles_by_id",
     "restore_titles_by_id",
     "delete_users",
