@@ -20,6 +20,7 @@ STORE_JOBS = [
     "nightly_purge_expired",
     "nightly_release_due",
     "nightly_maintenance",
+    "set_show_status",
     "archive_titles_by_id",
     "restore_titles_by_id",
     "delete_users",
