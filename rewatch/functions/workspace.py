@@ -2,8 +2,8 @@
 
 On a cluster, ``spark.checkpoint.dir`` names a shared, reliable folder (HDFS, S3,
 ...). Jobs cut lineage there with ``checkpoint()`` and write their default outputs
-under it. Only a session without the setting (a local run) gets a fresh folder of
-its own, created once per session.
+under it. Only a session on one machine may go without the setting; it gets a fresh
+folder of its own, created once per session.
 """
 
 from __future__ import annotations
@@ -16,7 +16,9 @@ from pyspark.sql import SparkSession
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, setting a fresh local one only when unset."""
+    """The session's checkpoint folder. Where none is set, a session with a local
+    master gets a fresh local one and any other raises ``RuntimeError``, since
+    executors on other machines could not read a local folder."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -24,8 +26,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
-    else:
+    elif sc.master == "local" or sc.master.startswith("local["):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="rewatch-checkpoints-"))
+    else:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return sc.getCheckpointDir()
 
 
