@@ -9,13 +9,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewatch.llm import bpe, language, licences, neighbours, packing, simhash, top_products
+from rewatch.llm import bpe, language, licences, main_text, neighbours, packing, simhash, top_products
 
 
 def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{path}/{name}.parquet")
 
 
+def page_texts(spark: SparkSession, path: str) -> DataFrame:
+    """The main text of every web page and its length in characters."""
+    return main_text.main_text(_table(spark, path, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def token_digests(spark: SparkSession, path: str, tokenizer: str | None = None) -> DataFrame:
     """Encode every document with the byte-level BPE file ``tokenizer`` (by default
     byte_bpe_50k.json in the folder TOKENIZER_DIR) and decode it again."""
