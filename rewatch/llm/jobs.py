@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewatch.llm import bpe, language, licences, main_text, neighbours, packing, simhash, top_products
+from rewatch.llm import bpe, language, licences, main_text, neighbours, packing, repeats, simhash, top_products
 
 
 def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -54,6 +54,15 @@ def packed_sequences(spark: SparkSession, path: str) -> DataFrame:
     return packing.pack(packing.byte_lengths(_table(spark, path, "documents")))
 
 
+def texts_without_repeats(spark: SparkSession, path: str) -> DataFrame:
+    """What is left of every document without the passages of 400 bytes that occur
+    more than once."""
+    docs = _table(spark, path, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(docs, length=400).select(
+        F.col("row.doc_id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def near_duplicate_classes(spark: SparkSession, path: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return simhash.near_duplicates(_table(spark, path, "documents"), shingle=3, max_bits=3)
