@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BINS = 1 << 16
 LONGEST_GRAM = 3
@@ -130,14 +131,14 @@ def fit(labelled: DataFrame, sample_rows: int = 4000) -> tuple[list[str], np.nda
     return model[0].langs, np.frombuffer(model[0].weights, "<f4").reshape(BINS, -1), model[0].temperature
 
 
-def identify(docs: DataFrame, labelled: DataFrame, sample_rows: int = 4000) -> DataFrame:
+def identify(docs: DataFrame, labelled: DataFrame, sample_rows: int = 4000, whole_rows: bool = False) -> DataFrame:
     """(doc_id, lang_pred, score) for every row of ``docs`` (doc_id, text), learned from
     ``labelled`` (doc_id, text, lang).
 
     lang_pred is the likeliest language of the whole text and score its probability. A
     null text and one without a letter is ``und`` with score 0, and so is every text if
     nothing is labelled. Repeated rows stay; no rows give no rows; other columns are
-    ignored."""
+    ignored, unless ``whole_rows`` adds the column ``row``, a struct of them all."""
     langs, weights, temperature = fit(labelled, sample_rows)
     shared = docs.sparkSession.sparkContext.broadcast(weights)  # BINS rows, a column per language
 
@@ -154,9 +155,10 @@ def identify(docs: DataFrame, labelled: DataFrame, sample_rows: int = 4000) -> D
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             made = [guess(t.as_py()) for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([m[0] for m in made], pa.string()), pa.array([m[1] for m in made], pa.float64())],
-                ["doc_id", "lang_pred", "score"],
-            )
+            guesses = [pa.array([m[0] for m in made], pa.string()), pa.array([m[1] for m in made], pa.float64())]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *guesses, *batch.columns[2:]], ["doc_id", "lang_pred", "score", *batch.schema.names[2:]])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
+    carried = [F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")] if whole_rows else []
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *carried)
+    schema = T.StructType([rows.schema["doc_id"]]).add("lang_pred", "string").add("score", "double")
+    return rows.mapInArrow(run, T.StructType(schema.fields + rows.schema.fields[2:]))

@@ -19,9 +19,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -159,6 +160,16 @@ def without(data: bytes, starts: list[dict[str, int]], length: int) -> tuple[byt
     return b"".join(kept), runs
 
 
+def readable(data: Column) -> Column:
+    """UTF-8 bytes as text, without the characters that a cut left incomplete."""
+
+    @F.pandas_udf("string")
+    def decode(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: None if v is None else v.decode("utf-8", "ignore"))
+
+    return decode(data)
+
+
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """Remove from every text of ``docs`` (doc_id, text) each byte that lies in a string
     of ``length`` bytes which also starts anywhere else in the texts.

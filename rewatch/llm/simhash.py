@@ -143,7 +143,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, blocks
 
 def keep_first(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """``docs`` without near-duplicates: of each class the document with the smallest
-    doc_id stays, once. All columns are kept."""
+    doc_id stays, once. All columns are kept. Different texts under one doc_id stay or
+    go together, and of texts without a doc_id only equal ones count as copies."""
     classes = near_duplicates(docs, shingle, max_bits)
     kept = classes.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    stay = docs.join(kept, "doc_id", "left_semi").unionByName(docs.filter(F.col("doc_id").isNull()))
+    return stay.dropDuplicates(["doc_id", "text"])
