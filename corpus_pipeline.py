@@ -30,10 +30,8 @@ def unrepeated_text(spark: SparkSession, docs: DataFrame, path: str) -> DataFram
     """All documents, without the passages that occur more than once. A character that
     a passage's edge cuts through goes with it."""
     left = repeats.remove_repeats(docs, length=400)
-    text = F.when(F.col("row.text").isNotNull(), F.col("text"))
-    new = {"text": text.alias("text"), "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType).alias("n_chars")}
-    whole = left.withColumn("text", repeats.readable(F.col("kept")))
-    return whole.select(*[new.get(c, F.col("row").getField(c).alias(c)) for c in docs.columns])
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType).alias("n_chars")}
+    return left.withColumn("text", repeats.readable(F.col("kept"))).select(*[new.get(c, F.col("row").getField(c).alias(c)) for c in docs.columns])
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:

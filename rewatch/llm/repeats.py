@@ -1,27 +1,30 @@
 """Removal of passages that occur more than once, by a prefix-free parse of all texts.
 
 A rolling hash over short byte strings cuts each text into phrases: a position is a
-trigger if its hash is the lowest in some stretch of half the passage length. Equal
-passages hold the same triggers at the same places, wherever they stand. So every
-passage belongs to one trigger, and all passages of a trigger share the bytes behind it,
-the phrase's core.
+trigger if its hash is the lowest in some stretch of a set length. Equal passages hold
+the same triggers at the same places, wherever they stand. So every passage belongs to
+one trigger, and all passages of a trigger share the bytes behind it, the phrase's core.
 
 The dictionary holds each distinct phrase once, with the bytes that its passages reach.
 A phrase that occurs again makes all its passages repeats. One whose core occurs nowhere
 else has none. Only where phrases share a core but differ around it, at the ends of
-repeated text, are passages compared one by one, once for each entry of the dictionary.
-Passages are compared by 128-bit fingerprints, so that a passage which stands in very
-many texts is counted before it is moved and never gathered in one place.
+repeated text, are the suffixes of the dictionary's entries sorted; equal passages are
+neighbours in that order. A core with very many entries is sorted in parts of a set
+size, and fingerprints of its passages tell which ones the parts have in common.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby, islice
+from operator import itemgetter
+from struct import unpack
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,12 +34,18 @@ from rewatch.functions.workspace import ensure_checkpoint_dir, job_folder
 GRAM = 8  # bytes under the rolling hash
 STRETCH = 1 << 20  # passage starts of one text that are looked at together
 ROWS = 1 << 17  # rows that a task hands over at a time
+PART = 512  # dictionary entries whose suffixes are sorted together
+
+
+def trigger_reach(length: int) -> int:
+    """A passage's trigger is one of its first so many bytes."""
+    return length * 5 // 8 - GRAM + 1
 
 
 def phrases(data: bytes, length: int) -> Iterator[tuple[int, int, int]]:
     """(first, last, trigger): the passages of ``length`` bytes that start from first to
     last belong to the trigger at that position. Each start of a passage is in one."""
-    width = length // 2 - GRAM + 1
+    width = trigger_reach(length)
     for at in range(0, len(data) - length + 1, STRETCH):
         part = data[at : at + STRETCH + length - 1]
         grams = np.ndarray(len(part) - GRAM + 1, "<u8", part, strides=(1,)) * np.uint64(0x9E3779B97F4A7C15)
@@ -53,13 +62,22 @@ def phrases(data: bytes, length: int) -> Iterator[tuple[int, int, int]]:
         yield from zip((firsts + at).tolist(), (lasts + at).tolist(), (triggers[firsts] + at).tolist())
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """The columns that tell texts apart (doc, sum), the text's bytes, and the whole row."""
+def _keyed(docs: DataFrame, *others: str) -> DataFrame:
+    """Each text with the columns that tell texts apart, (doc, sum), and ``others``."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    return docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc"), F.xxhash64(text).alias("sum"),
-        text.cast("binary").alias("data"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-    )
+    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc"), F.crc32(text).alias("sum"), text.cast("binary").alias("data"), *others)
+
+
+def _compressed(texts: DataFrame) -> DataFrame:
+    """``texts`` with ``data`` compressed, as it is about to be moved."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor().compress
+        for batch in batches:
+            data = pa.array([pack(d.as_py()) for d in batch["data"]], pa.binary())
+            yield batch.set_column(batch.schema.get_field_index("data"), "data", data)
+
+    return texts.mapInArrow(run, texts.schema)
 
 
 def _stored(frame: DataFrame, name: str) -> DataFrame:
@@ -71,87 +89,123 @@ def _stored(frame: DataFrame, name: str) -> DataFrame:
 
 
 def phrase_places(texts: DataFrame, length: int) -> DataFrame:
-    """(doc, sum, first, last, core, phrase) of every phrase of every text, the last two
-    as fingerprints."""
-    core = length - length // 2 + GRAM
+    """(doc, sum, first, more, core, phrase) of every phrase of every text: its passages
+    start at first and at ``more`` positions after it; the last two are fingerprints."""
+    core = length - trigger_reach(length) + 1
     digest = xxhash.xxh3_64_intdigest
 
-    def found_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, list]]:
-        for batch in batches:
-            for doc, total, text in zip(batch["doc"].to_pylist(), batch["sum"].to_pylist(), batch["data"]):
-                data, rows = text.as_py(), []
-                for first, last, at in phrases(data, length):
-                    rows.append((first, last, digest(data[at : at + core]), digest(data[first : last + length])))
-                    if len(rows) == ROWS:
-                        yield (doc, total, rows)
-                        rows = []
-                if rows:
-                    yield (doc, total, rows)
+    def table(held: list[tuple[int, int, list]]) -> pa.RecordBatch:
+        counts = [len(rows) for _, _, rows in held]
+        columns = [np.array(c, np.uint64).view(np.int64) for c in zip(*(r for _, _, rows in held for r in rows))]
+        own = [np.repeat(np.array([h[i] for h in held], np.int64), counts) for i in (0, 1)]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in own + columns], ["doc", "sum", "first", "more", "core", "phrase"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for found in found_in(batches):
-            held.append(found)
-            size += len(found[2])
-            if size >= ROWS:
-                yield table(held)
-                held, size = [], 0
+        for batch in batches:
+            for doc, total, text in zip(batch["doc"].to_pylist(), batch["sum"].to_pylist(), batch["data"]):
+                data, found = text.as_py(), None
+                for first, last, at in phrases(data, length):
+                    if found is None or len(found) == ROWS:
+                        found = []
+                        held.append((doc, total, found))
+                    found.append((first, last - first, digest(data[at : at + core]), digest(data[first : last + length])))
+                    size += 1
+                    if size == ROWS:
+                        yield table(held)
+                        held, size, found = [], 0, None
         if held:
             yield table(held)
 
-    def table(held: list[tuple[int, int, list]]) -> pa.RecordBatch:
-        counts = [len(rows) for _, _, rows in held]
-        columns = [np.array(c, np.uint64).view(np.int64) for c in zip(*(r for _, _, rows in held for r in rows))]
-        own = [np.repeat(np.array([h[i] for h in held], np.int64), counts) for i in (0, 1)]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in own + columns], ["doc", "sum", "first", "last", "core", "phrase"])
+    return texts.mapInArrow(run, "doc long, sum long, first long, more long, core long, phrase long")
 
-    return texts.select("doc", "sum", "data").mapInArrow(run, "doc long, sum long, first long, last long, core long, phrase long")
 
+def entry_texts(texts: DataFrame, entries: DataFrame, length: int) -> DataFrame:
+    """``entries`` (doc, sum, first, more, and others) with ``data``, the bytes that
+    their passages reach."""
+    others = [c for c in entries.columns if c not in ("doc", "sum")]
+    listed = entries.groupBy("doc", "sum").agg(F.collect_list(F.struct(*others)).alias("entries"))
 
-def passages_at(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """(doc, sum, at, times, high, low) of each single passage that the phrases
-    ``wanted`` (doc, sum, first, last, times) hold, the last two its fingerprint."""
-    listed = wanted.groupBy("doc", "sum").agg(F.collect_list(F.struct("first", "last", "times")).alias("phrases"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpacked = zstandard.ZstdDecompressor().decompress
+        for batch in batches:
+            for doc, total, text, found in zip(batch["doc"].to_pylist(), batch["sum"].to_pylist(), batch["data"], batch["entries"]):
+                data, rows = unpacked(text.as_py()), found.values
+                cut = [data[a : a + more + length] for a, more in zip(rows.field("first").to_pylist(), rows.field("more").to_pylist())]
+                own = [pa.array([x] * len(cut), pa.int64()) for x in (doc, total)]
+                yield pa.RecordBatch.from_arrays([*own, *(rows.field(c) for c in others), pa.array(cut, pa.binary())], ["doc", "sum", *others, "data"])
+
+    schema = T.StructType([entries.schema[c] for c in ("doc", "sum", *others)]).add("data", "binary")
+    return _compressed(texts).join(listed, ["doc", "sum"]).mapInArrow(run, schema)
+
+
+def sorted_suffixes(entries: list[dict], length: int) -> Iterator[tuple[bytes, int, list[tuple[int, int]]]]:
+    """The distinct passages of some dictionary entries in the order of their bytes, as
+    (passage, times it is known to occur, its places as (entry, offset))."""
+    suffixes = sorted((e["data"][i : i + length], k, i) for k, e in enumerate(entries) for i in range(len(e["data"]) - length + 1))
+    for passage, equal in groupby(suffixes, key=itemgetter(0)):
+        places = [(k, i) for _, k, i in equal]
+        yield passage, sum(entries[k]["times"] for k, _ in places), places
+
+
+def compared_entries(entries: DataFrame, length: int) -> DataFrame:
+    """Compare the passages of the dictionary entries that share a core and a part.
+
+    Returns (doc, sum, first, more, times, high, low). Rows without a fingerprint (high,
+    low) are repeats. The others are passages of a core in several parts, to be compared
+    over all parts."""
+    names = ["doc", "sum", "first", "more", "times", "high", "low"]
+    together = entries.groupBy("core", "part").agg(F.max("parts").alias("parts"), F.collect_list(F.struct("doc", "sum", "first", "times", "data")).alias("es"))
+
+    def rows_of(es: list[dict], parts: int) -> Iterator[tuple]:
+        repeats: dict[int, list[int]] = {}
+        for passage, times, places in sorted_suffixes(es, length):
+            if times > 1:
+                for k, i in places:
+                    if es[k]["times"] == 1:
+                        repeats.setdefault(k, []).append(i)
+            if parts > 1:
+                own = es[places[0][0]]
+                yield (own["doc"], own["sum"], own["first"] + places[0][1], 0, min(times, 2), *unpack("<qq", xxhash.xxh3_128_digest(passage)))
+        for k, offsets in repeats.items():
+            for run in np.split(np.sort(offsets), np.flatnonzero(np.diff(np.sort(offsets)) != 1) + 1):
+                yield es[k]["doc"], es[k]["sum"], es[k]["first"] + int(run[0]), len(run) - 1, 1, None, None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, total, text, found in zip(batch["doc"].to_pylist(), batch["sum"].to_pylist(), batch["data"], batch["phrases"]):
-                data, found = text.as_py(), found.as_py()
-                for i in range(0, len(found), 1024):
-                    some = found[i : i + 1024]
-                    at = np.concatenate([np.arange(p["first"], p["last"] + 1) for p in some])
-                    times = np.repeat([p["times"] for p in some], [p["last"] - p["first"] + 1 for p in some])
-                    prints = np.frombuffer(b"".join([xxhash.xxh3_128_digest(data[p : p + length]) for p in at.tolist()]), "<i8").reshape(-1, 2)
-                    own = [np.full(len(at), doc), np.full(len(at), total)]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*own, at, times, prints[:, 0], prints[:, 1])], ["doc", "sum", "at", "times", "high", "low"])
+            found = (row for es, parts in zip(batch["es"], batch["parts"].to_pylist()) for row in rows_of(es.as_py(), parts))
+            while rows := list(islice(found, ROWS)):
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
 
-    joined = texts.select("doc", "sum", "data").join(listed, ["doc", "sum"])
-    return joined.mapInArrow(run, "doc long, sum long, at long, times long, high long, low long")
+    return together.select("es", "parts").mapInArrow(run, ", ".join(f"{n} long" for n in names))
 
 
 def repeated_passages(texts: DataFrame, length: int) -> DataFrame:
-    """(doc, sum, first, last): passages of ``length`` bytes that start from first to
-    last in this text also start elsewhere."""
+    """(doc, sum, first, more): the passages of ``length`` bytes that start at first and
+    at ``more`` positions after it also start elsewhere."""
+    place = ["doc", "sum", "first", "more"]
+    several = lambda rows, key: rows.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
     places = _stored(phrase_places(texts, length), "phrases")
-    one = F.struct("doc", "sum", "first", "last")
+    places = _stored(places.join(several(places, ["core"]), "core", "left_semi"), "shared-phrases")
     # Two is as good as many: the phrase occurs again.
-    entries = places.groupBy("core", "phrase").agg(F.least(F.count(F.lit(1)), F.lit(2)).alias("times"), F.min(one).alias("place"))
-    dictionary = _stored(entries, "dictionary")
-    again = dictionary.filter(F.col("times") > 1).select("core", "phrase")
-    whole = places.join(again, ["core", "phrase"], "left_semi").select("doc", "sum", "first", "last")
-    shared = dictionary.groupBy("core").agg(F.count(F.lit(1)).alias("kinds")).filter(F.col("kinds") > 1).select("core")
-    unsure = dictionary.join(shared, "core", "left_semi").select("place.*", "times")
-    single = _stored(passages_at(texts, unsure, length), "passages")
-    seen = single.groupBy("high", "low").agg(F.sum("times").alias("n")).filter(F.col("n") > 1).select("high", "low")
-    ends = single.filter(F.col("times") == 1).join(seen, ["high", "low"], "left_semi")
-    return whole.unionByName(ends.select("doc", "sum", F.col("at").alias("first"), F.col("at").alias("last")))
+    times = F.least(F.count(F.lit(1)), F.lit(2)).alias("times")
+    entries = places.groupBy("core", "phrase").agg(times, F.min(F.struct(*place)).alias("place"))
+    dictionary = _stored(entries.select("core", "phrase", "times", "place.*"), "dictionary")
+    whole = places.join(dictionary.filter(F.col("times") > 1), ["core", "phrase"], "left_semi").select(*place)
+    unsure = dictionary.join(several(dictionary, ["core"]), "core").withColumn("parts", F.ceil(F.col("n") / PART))
+    unsure = unsure.select(*place, "core", "times", "parts", F.pmod(F.xxhash64("phrase"), "parts").alias("part"))
+    compared = _stored(compared_entries(entry_texts(texts, unsure, length), length), "compared")
+    asked = compared.filter(F.col("high").isNotNull())
+    seen = asked.groupBy("high", "low").agg(F.sum("times").alias("n")).filter(F.col("n") > 1)
+    ends = asked.filter(F.col("times") == 1).join(seen, ["high", "low"], "left_semi")
+    return whole.unionByName(compared.filter(F.col("high").isNull()).select(*place)).unionByName(ends.select(*place))
 
 
 def without(data: bytes, starts: list[dict[str, int]], length: int) -> tuple[bytes, int]:
     """``data`` without the passages at ``starts``, and how many runs of bytes went."""
     kept, runs, end = [], 0, 0
     stop = -1  # where the current run of removed bytes ends
-    for first, last in sorted((s["first"], s["last"]) for s in starts):
+    for first, last in sorted((s["first"], s["first"] + s["more"]) for s in starts):
         if first > stop:
             kept.append(data[end:first])
             runs += 1
@@ -174,34 +228,34 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """Remove from every text of ``docs`` (doc_id, text) each byte that lies in a string
     of ``length`` bytes which also starts anywhere else in the texts.
 
-    Returns ``row``, a struct of all columns of ``docs`` as they came, ``kept``, the
-    UTF-8 bytes that stay, and ``n_bytes``, ``n_removed`` and ``n_spans``, the size of
-    the text, the bytes removed and the runs they formed. Repeats are judged on the
-    texts as they came, so every copy of a passage goes. Texts shorter than ``length``
-    stay whole, a null text counts as empty, repeated rows repeat each other, and no
-    rows give no rows."""
+    Returns ``row``, a struct of the other columns of ``docs``, ``kept``, the UTF-8
+    bytes that stay, and ``n_bytes``, ``n_removed`` and ``n_spans``, the size of the
+    text, the bytes removed and the runs they formed. Repeats are judged on the texts as
+    they came, so every copy of a passage goes. Texts shorter than ``length`` stay
+    whole, a null text counts as empty, repeated rows repeat each other, and no rows
+    give no rows."""
     if length < 4 * GRAM:
         raise ValueError(f"length must be at least {4 * GRAM} bytes")
     ensure_checkpoint_dir(docs.sparkSession)
-    texts = _keyed(docs)
-    found = repeated_passages(texts, length).groupBy("doc", "sum").agg(F.collect_list(F.struct("first", "last")).alias("starts"))
-    joined = texts.join(found, ["doc", "sum"], "left").select("row", "data", "starts")
+    found = repeated_passages(_keyed(docs), length).groupBy("doc", "sum").agg(F.collect_list(F.struct("first", "more")).alias("starts"))
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row")
+    texts = _keyed(docs.select("doc_id", "text", row), "row")
+    joined = _compressed(texts).join(found, ["doc", "sum"], "left").select("row", "data", "starts")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpacked = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             sizes, made = [], []
             for text, starts in zip(batch["data"], batch["starts"]):
-                data = text.as_py()
+                data = unpacked(text.as_py())
                 sizes.append(len(data))
                 made.append(without(data, starts.as_py() or [], length))
+            counts = zip(*((n, n - len(k), r) for n, (k, r) in zip(sizes, made)))
+            columns = [pa.array(c, pa.int64()) for c in counts] if made else [pa.array([], pa.int64())] * 3
             kept = pa.array([k for k, _ in made], pa.binary())
-            removed = pa.array([n - len(k) for n, (k, _) in zip(sizes, made)], pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch["row"], kept, pa.array(sizes, pa.int64()), removed, pa.array([r for _, r in made], pa.int64())],
-                ["row", "kept", "n_bytes", "n_removed", "n_spans"],
-            )
+            yield pa.RecordBatch.from_arrays([batch["row"], kept, *columns], ["row", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    schema = T.StructType([joined.schema["row"], T.StructField("kept", T.BinaryType())])
+    schema = T.StructType([joined.schema["row"]]).add("kept", "binary")
     for name in ("n_bytes", "n_removed", "n_spans"):
-        schema = schema.add(name, T.LongType())
+        schema = schema.add(name, "long")
     return joined.mapInArrow(run, schema)

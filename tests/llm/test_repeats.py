@@ -3,6 +3,9 @@
 import random
 from collections import Counter
 
+import pytest
+
+from rewatch.llm import repeats
 from rewatch.llm.repeats import phrases, remove_repeats
 
 
@@ -34,7 +37,9 @@ def made_up_texts() -> list[str | None]:
     return texts + ["a" * 150, "ab" * 90, "x" * 64, "x" * 65, "y" * 63, None, "", "", texts[0], texts[0], say(30) * 2]
 
 
-def test_equals_the_comparison_of_all_passages(spark):
+@pytest.mark.parametrize("part", [512, 3])
+def test_equals_the_comparison_of_all_passages(spark, monkeypatch, part):
+    monkeypatch.setattr(repeats, "PART", part)  # with 3, most cores are compared in parts
     texts = made_up_texts()
     rows = [(i, t, i % 3) for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, data int").repartition(5)
@@ -57,4 +62,4 @@ def test_each_passage_belongs_to_one_phrase():
     data = random.Random(1).randbytes(5000)
     found = list(phrases(data, 64))
     assert [p for first, last, _ in found for p in range(first, last + 1)] == list(range(5000 - 64 + 1))
-    assert all(last <= at < first + 32 for first, last, at in found)
+    assert all(last <= at < first + repeats.trigger_reach(64) for first, last, at in found)
