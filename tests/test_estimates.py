@@ -55,3 +55,22 @@ def test_suggestions_find_held_out_viewings(spark, data_dir):
     live_count = live.distinct().count()
     chance = accounts * 10 / live_count
     assert hits >= 2 * chance, (hits, chance)
+
+
+def test_every_account_gets_all_suggestions_it_can(spark, data_dir):
+    t = load_catalogue(spark, os.path.join(data_dir, "sf0.001"))
+    known = t.users.select("user_id").distinct()
+    hist = learned.account_histories(t).join(known, "user_id", "left_semi").select("user_id", "T").collect()
+    live = {r.video_id for r in t.videos.select("video_id").collect()} & {r.T for r in hist}
+    watched = {}
+    for r in hist:
+        watched.setdefault(r.user_id, set()).add(r.T)
+    expected = {u: min(10, len(live - titles)) for u, titles in watched.items()}
+    # So few first proposals leave most accounts short and waiting for more.
+    rows = learned.learned_title_suggestions(t, k=10, candidates=6, max_iter=2).collect()
+    got = dict.fromkeys(watched, 0)
+    for r in rows:
+        got[r.user_id] += 1
+        assert r.title_id in live - watched[r.user_id]
+    assert got == expected
+    assert len({(r.user_id, r["rank"]) for r in rows}) == len(rows)
