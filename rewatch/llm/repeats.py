@@ -9,8 +9,8 @@ The dictionary holds each distinct phrase once, with the bytes that its passages
 A phrase that occurs again makes all its passages repeats. One whose core occurs nowhere
 else has none. Only where phrases share a core but differ around it, at the ends of
 repeated text, are the suffixes of the dictionary's entries sorted; equal passages are
-neighbours in that order. A core with very many entries is sorted in parts of a set
-size, and fingerprints of its passages tell which ones the parts have in common.
+neighbours in that order. Entries that crowd around one core are first cut into narrower
+ones, each with a longer core of its own, until few enough share one.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import groupby, islice
 from operator import itemgetter
-from struct import unpack
 
 import numpy as np
 import pandas as pd
@@ -34,7 +33,7 @@ from rewatch.functions.workspace import ensure_checkpoint_dir, job_folder
 GRAM = 8  # bytes under the rolling hash
 STRETCH = 1 << 20  # passage starts of one text that are looked at together
 ROWS = 1 << 17  # rows that a task hands over at a time
-PART = 512  # dictionary entries whose suffixes are sorted together
+CROWD = 512  # dictionary entries whose suffixes are sorted together, at most
 
 
 def trigger_reach(length: int) -> int:
@@ -149,56 +148,85 @@ def sorted_suffixes(entries: list[dict], length: int) -> Iterator[tuple[bytes, i
 
 
 def compared_entries(entries: DataFrame, length: int) -> DataFrame:
-    """Compare the passages of the dictionary entries that share a core and a part.
+    """(doc, sum, first, more): the passages that dictionary entries with a common core
+    have in common, where the entry itself is not known to occur again."""
+    names = ["doc", "sum", "first", "more"]
+    together = entries.groupBy("core").agg(F.collect_list(F.struct("doc", "sum", "first", "times", "data")).alias("es"))
 
-    Returns (doc, sum, first, more, times, high, low). Rows without a fingerprint (high,
-    low) are repeats. The others are passages of a core in several parts, to be compared
-    over all parts."""
-    names = ["doc", "sum", "first", "more", "times", "high", "low"]
-    together = entries.groupBy("core", "part").agg(F.max("parts").alias("parts"), F.collect_list(F.struct("doc", "sum", "first", "times", "data")).alias("es"))
-
-    def rows_of(es: list[dict], parts: int) -> Iterator[tuple]:
+    def rows_of(es: list[dict]) -> Iterator[tuple]:
         repeats: dict[int, list[int]] = {}
-        for passage, times, places in sorted_suffixes(es, length):
+        for _, times, places in sorted_suffixes(es, length):
             if times > 1:
                 for k, i in places:
                     if es[k]["times"] == 1:
                         repeats.setdefault(k, []).append(i)
-            if parts > 1:
-                own = es[places[0][0]]
-                yield (own["doc"], own["sum"], own["first"] + places[0][1], 0, min(times, 2), *unpack("<qq", xxhash.xxh3_128_digest(passage)))
         for k, offsets in repeats.items():
             for run in np.split(np.sort(offsets), np.flatnonzero(np.diff(np.sort(offsets)) != 1) + 1):
-                yield es[k]["doc"], es[k]["sum"], es[k]["first"] + int(run[0]), len(run) - 1, 1, None, None
+                yield es[k]["doc"], es[k]["sum"], es[k]["first"] + int(run[0]), len(run) - 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = (row for es, parts in zip(batch["es"], batch["parts"].to_pylist()) for row in rows_of(es.as_py(), parts))
+            found = (row for es in batch["es"] for row in rows_of(es.as_py()))
             while rows := list(islice(found, ROWS)):
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
 
-    return together.select("es", "parts").mapInArrow(run, ", ".join(f"{n} long" for n in names))
+    return together.select("es").mapInArrow(run, ", ".join(f"{n} long" for n in names))
+
+
+def narrower_entries(entries: DataFrame, length: int, size: int) -> DataFrame:
+    """``entries`` cut into ones of at most ``size`` passages, with cores and phrases of
+    their own. The cuts lie at set distances from the trigger, so equal passages come to
+    lie in entries with equal cores. With one passage each, core and phrase are the same."""
+    digest = xxhash.xxh3_64_intdigest
+    names = ["doc", "sum", "first", "more", "times", "core", "phrase", "data"]
+
+    def cut(data: bytes) -> Iterator[tuple[int, int, int, int, bytes]]:
+        (_, last, at), = phrases(data, length)  # one trigger, as before
+        for near in range((at - last) // size * size, at + 1, size):
+            first, end = max(0, at - near - size + 1), min(last, at - near)
+            phrase = data[first : end + length]
+            yield first, end - first, digest(data[at - near : at - near - size + 1 + length], near), digest(phrase), phrase
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = zip(*(batch[c].to_pylist() for c in ("doc", "sum", "first", "times", "data")))
+            rows = [(doc, total, at + first, more, times, *keys) for doc, total, at, times, data in own for first, more, *keys in cut(data)]
+            if rows:
+                *numbers, core, phrase, data = zip(*rows)
+                keys = [pa.array(np.array(c, np.uint64).view(np.int64)) for c in (core, phrase)]
+                yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in numbers), *keys, pa.array(data, pa.binary())], names)
+
+    used = entries.select("doc", "sum", "first", "times", "data")
+    return used.mapInArrow(run, ", ".join(f"{n} {'binary' if n == 'data' else 'long'}" for n in names))
 
 
 def repeated_passages(texts: DataFrame, length: int) -> DataFrame:
     """(doc, sum, first, more): the passages of ``length`` bytes that start at first and
     at ``more`` positions after it also start elsewhere."""
     place = ["doc", "sum", "first", "more"]
-    several = lambda rows, key: rows.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+    several = lambda rows: rows.groupBy("core").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+    again = lambda rows, dictionary: rows.join(dictionary.filter(F.col("times") > 1), ["core", "phrase"], "left_semi").select(*place)
+    twice = lambda n: F.least(n, F.lit(2)).cast("long").alias("times")  # two is as good as many: the phrase occurs again
+    lowest = F.min(F.struct(*place)).alias("place")
     places = _stored(phrase_places(texts, length), "phrases")
-    places = _stored(places.join(several(places, ["core"]), "core", "left_semi"), "shared-phrases")
-    # Two is as good as many: the phrase occurs again.
-    times = F.least(F.count(F.lit(1)), F.lit(2)).alias("times")
-    entries = places.groupBy("core", "phrase").agg(times, F.min(F.struct(*place)).alias("place"))
+    places = _stored(places.join(several(places), "core", "left_semi"), "shared-phrases")
+    entries = places.groupBy("core", "phrase").agg(twice(F.count(F.lit(1))), lowest)
     dictionary = _stored(entries.select("core", "phrase", "times", "place.*"), "dictionary")
-    whole = places.join(dictionary.filter(F.col("times") > 1), ["core", "phrase"], "left_semi").select(*place)
-    unsure = dictionary.join(several(dictionary, ["core"]), "core").withColumn("parts", F.ceil(F.col("n") / PART))
-    unsure = unsure.select(*place, "core", "times", "parts", F.pmod(F.xxhash64("phrase"), "parts").alias("part"))
-    compared = _stored(compared_entries(entry_texts(texts, unsure, length), length), "compared")
-    asked = compared.filter(F.col("high").isNotNull())
-    seen = asked.groupBy("high", "low").agg(F.sum("times").alias("n")).filter(F.col("n") > 1)
-    ends = asked.filter(F.col("times") == 1).join(seen, ["high", "low"], "left_semi")
-    return whole.unionByName(compared.filter(F.col("high").isNull()).select(*place)).unionByName(ends.select(*place))
+    found = again(places, dictionary)
+    unsure = dictionary.join(several(dictionary), "core").select(*place, "core", "times", "n")
+    unsure = _stored(entry_texts(texts, unsure, length), "entries")
+    size = trigger_reach(length)
+    while True:
+        found = found.unionByName(_stored(compared_entries(unsure.filter(F.col("n") <= CROWD), length), "compared"))
+        crowded = unsure.filter(F.col("n") > CROWD)
+        if size == 1 or crowded.isEmpty():
+            return found
+        size = max(1, size // 8)
+        cells = _stored(narrower_entries(crowded, length, size), "narrower-entries")
+        entries = cells.groupBy("core", "phrase").agg(twice(F.sum("times")), lowest, F.first("data").alias("data"))
+        dictionary = _stored(entries.select("core", "phrase", "times", "place.*", "data"), "narrower-dictionary")
+        found = found.unionByName(again(cells.filter(F.col("times") == 1), dictionary))
+        unsure = dictionary.join(several(dictionary), "core")
 
 
 def without(data: bytes, starts: list[dict[str, int]], length: int) -> tuple[bytes, int]:

@@ -37,9 +37,9 @@ def made_up_texts() -> list[str | None]:
     return texts + ["a" * 150, "ab" * 90, "x" * 64, "x" * 65, "y" * 63, None, "", "", texts[0], texts[0], say(30) * 2]
 
 
-@pytest.mark.parametrize("part", [512, 3])
-def test_equals_the_comparison_of_all_passages(spark, monkeypatch, part):
-    monkeypatch.setattr(repeats, "PART", part)  # with 3, most cores are compared in parts
+@pytest.mark.parametrize("crowd", [512, 3])
+def test_equals_the_comparison_of_all_passages(spark, monkeypatch, crowd):
+    monkeypatch.setattr(repeats, "CROWD", crowd)  # with 3, most entries are cut into narrower ones
     texts = made_up_texts()
     rows = [(i, t, i % 3) for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, data int").repartition(5)
