@@ -12,17 +12,12 @@ from pyspark.sql.types import StructType
 def write_documents(df: DataFrame, folder: str, edition: str) -> str:
     """Write one JSON document per row under ``folder/edition=<edition>``.
 
-    Only that edition is replaced (dynamic partition overwrite), so a rerun for the
-    same edition replaces its documents and never appends, and other editions stay.
+    Only that edition is replaced, so a rerun for the same edition never appends, and
+    other editions stay. An edition without documents is stored as an empty one.
     Returns the edition's folder."""
-    (
-        df.withColumn("edition", F.lit(edition))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("edition")
-        .json(folder)
-    )
-    return os.path.join(folder, f"edition={edition}")
+    written = os.path.join(folder, f"edition={edition}")
+    df.write.mode("overwrite").json(written)
+    return written
 
 
 def read_documents(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
