@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ def _store(spark: SparkSession, path: str, store: str | None, job: str) -> tuple
 
 def _publish_with_report(store: SnapshotStore, root: str, changed, tables, report: DataFrame, last_run=None):
     """Store the report first (it reads the previous version), then publish."""
-    stored = write_table(report, os.path.join(root, "reports", f"v{store.current()['version'] + 1}"))
+    stored = write_table(report, os.path.join(root, "reports", uuid.uuid4().hex))
     store.publish(changed, tables, last_run)
     return stored
 
@@ -138,56 +139,45 @@ def assign_title_ids(spark: SparkSession, path: str) -> DataFrame:
 
 
 def catch_up_daily_jobs(
-    spark: SparkSession,
-    path: str,
-    store: str | None = None,
-    last_run=CATCH_UP_FROM,
-    as_of=DEFAULT_AS_OF,
-    stop_after: int | None = None,
+    spark: SparkSession, path: str, store: str | None = None, last_run=CATCH_UP_FROM, as_of=DEFAULT_AS_OF
 ) -> DataFrame:
-    """Replay every missed midnight from ``last_run`` + 1 day up to ``as_of``.
+    """Replay every missed midnight up to ``as_of``, from the day after the store's last
+    completed run, or after ``last_run`` if the store has none.
 
     Each night is replayed on the two title tables and recorded (its title tables
-    and its moves) under the store's ``catch_up`` folder before the next starts; a
-    rerun resumes after the last recorded night. When every night is done, the
+    and its moves) before the next starts. The records belong to the snapshot that the
+    catch-up began from: a rerun on the same snapshot resumes after the last recorded
+    night, and one on a newer snapshot starts from that. When every night is done, the
     link tables are repointed once, as the nightly runs would have left them, and
     one snapshot is published with ``as_of`` as the last completed run.
-    ``stop_after`` ends the run after that many new nights (to model a stop).
 
-    Returns ``(title_id, moves, final_table, last_moved_at)`` per title that moved."""
+    Returns ``(title_id, moves, final_table, last_moved_at)`` per title that moved; no
+    rows if no midnight was missed."""
     s, root = _store(spark, path, store, "catch_up_daily_jobs")
-    work = os.path.join(root, "catch_up")
+    t, state = s.read(), s.current()
+    night = as_datetime(state["last_run"] or last_run) + dt.timedelta(days=1)
+    end = as_datetime(as_of)
+    if night > end:
+        return spark.createDataFrame([], "title_id long, moves int, final_table string, last_moved_at timestamp_ntz")
+    work = os.path.join(root, "catch_up", f"v{state['version']}")
+    night_folder = lambda night: os.path.join(work, "nights", night.strftime("%Y%m%d"))
+    recorded = lambda night: {name: spark.read.parquet(os.path.join(night_folder(night), name)) for name in ("videos", "archived_titles")}
     progress_path = os.path.join(work, "progress")
     progress = read_if_present(spark, progress_path, _progress_schema())
-    t = s.read()
     done = None if progress is None else progress.agg(F.max("night")).first()[0]
     if done is not None:
-        night_dir = os.path.join(work, "nights", done.strftime("%Y%m%d"))
-        t = t.replace(
-            videos=spark.read.parquet(os.path.join(night_dir, "videos")),
-            archived_titles=spark.read.parquet(os.path.join(night_dir, "archived_titles")),
-        )
-    night = as_datetime(done or last_run) + dt.timedelta(days=1)
-    end, ran = as_datetime(as_of), 0
+        t, night = t.replace(**recorded(done)), done + dt.timedelta(days=1)
     while night <= end:
-        if stop_after is not None and ran >= stop_after:
-            return spark.createDataFrame([], "title_id long, moves int, final_table string, last_moved_at timestamp_ntz")
         t, moves = lifecycle.nightly_titles(t, night)
-        night_dir = os.path.join(work, "nights", night.strftime("%Y%m%d"))
-        moves.write.mode("overwrite").parquet(os.path.join(night_dir, "moves"))
+        moves.write.mode("overwrite").parquet(os.path.join(night_folder(night), "moves"))
         for name in ("videos", "archived_titles"):
-            t.table(name).write.mode("overwrite").parquet(os.path.join(night_dir, name))
-        t = t.replace(
-            videos=spark.read.parquet(os.path.join(night_dir, "videos")),
-            archived_titles=spark.read.parquet(os.path.join(night_dir, "archived_titles")),
-        )
+            t.table(name).write.mode("overwrite").parquet(os.path.join(night_folder(night), name))
+        t = t.replace(**recorded(night))
         spark.createDataFrame([(night,)], _progress_schema()).coalesce(1).write.mode("append").parquet(progress_path)
         night += dt.timedelta(days=1)
-        ran += 1
     moves = spark.read.parquet(os.path.join(work, "nights", "*", "moves"))
     history = write_table(lifecycle.title_history(moves), os.path.join(work, "history"))
-    if s.last_run() is None or s.last_run() < end:
-        s.publish(lifecycle.repoint_after(t, history), MOVE_TABLES, last_run=end)
+    s.publish(lifecycle.repoint_after(t, history), MOVE_TABLES, last_run=end)
     return history.select(
         "title_id",
         "moves",

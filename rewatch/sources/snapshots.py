@@ -1,11 +1,11 @@
 """Versioned catalogue snapshots with an atomic switch.
 
 A store is a folder holding ``snapshots/<version>/<table>.parquet`` and a small
-``manifest`` table with one row per (version, table): where that table of that
-version lives, and the last completed nightly run it reflects. Publishing writes
-the changed tables into a fresh version folder first; only when every write has
-succeeded is the version's manifest rows appended, as one single-file append, so
-a reader sees either the previous version or the new one whole. Tables that did
+``manifest`` table with one row per version: where its tables live, and the last
+completed nightly run it reflects. Publishing writes the changed tables into a
+fresh version folder first; only when every write has succeeded is the version's
+manifest row appended, so a reader sees either the previous version or the new one
+whole. A publisher whose base has been replaced meanwhile is refused. Tables that did
 not change keep pointing at the folder of an earlier version, so a job that
 changes six tables writes six. No snapshot folder is ever overwritten.
 """
@@ -24,15 +24,20 @@ from rewatch.sources.schema import SCHEMAS, TABLES
 from rewatch.sources.sinks import read_if_present
 
 MANIFEST_SCHEMA = (
-    "version long, table_name string, location string, last_run timestamp_ntz, published_at timestamp_ntz"
+    "version long, publication string, locations map<string,string>, last_run timestamp_ntz, published_at timestamp_ntz"
 )
 
 
+class StaleSnapshot(RuntimeError):
+    """Another version was published after the one that the changes start from."""
+
+
 class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
         self.manifest_path = os.path.join(root, "manifest")
+        self._base: int | None = None  # the version last read or published here
 
     def _manifest(self) -> DataFrame | None:
         from pyspark.sql.types import _parse_datatype_string
@@ -40,25 +45,20 @@ class SnapshotStore:
         return read_if_present(self.spark, self.manifest_path, _parse_datatype_string(MANIFEST_SCHEMA))
 
     def current(self) -> dict | None:
-        """``{"version", "last_run", "locations": {table: folder}}`` of the newest
-        published version, or None for an empty store."""
+        """``{"version", "publication", "last_run", "locations": {table: folder}}`` of
+        the newest published version, or None for an empty store. If two publishers
+        took one version number at the same moment, the earlier publication counts."""
         manifest = self._manifest()
         if manifest is None:
             return None
-        newest = manifest.agg(F.max("version")).first()[0]
-        if newest is None:
-            return None
-        rows = manifest.filter(F.col("version") == newest).collect()
-        return {
-            "version": newest,
-            "last_run": rows[0]["last_run"],
-            "locations": {r["table_name"]: r["location"] for r in rows},
-        }
+        newest = manifest.orderBy(F.desc("version"), "published_at", "publication").first()
+        return None if newest is None else newest.asDict()
 
     def read(self) -> Catalogue:
         state = self.current()
         if state is None:
             raise FileNotFoundError(f"no snapshot published under {self.root}")
+        self._base = state["version"]
         return Catalogue(
             **{t: self.spark.read.schema(SCHEMAS[t]).parquet(state["locations"][t]) for t in TABLES}
         )
@@ -69,8 +69,12 @@ class SnapshotStore:
 
     def publish(self, t: Catalogue, changed: list[str] | None = None, last_run=None) -> dict[str, str]:
         """Write ``changed`` tables (all twelve when None, or when the store is
-        empty) to a fresh version and switch to it. Returns table -> folder."""
+        empty) to a fresh version and switch to it. Returns table -> folder.
+
+        Raises :class:`StaleSnapshot`, and leaves the current version as it is, if the
+        version that this store last read is no longer the newest."""
         state = self.current()
+        self._refuse_if_moved(state)
         if state is None:
             changed = list(TABLES)
         changed = list(TABLES) if changed is None else changed
@@ -83,15 +87,21 @@ class SnapshotStore:
             locations[name] = location
         if last_run is None and state is not None:
             last_run = state["last_run"]
+        self._refuse_if_moved(self.current())
         self._switch(version, locations, last_run)
         return locations
 
+    def _refuse_if_moved(self, state: dict | None) -> None:
+        if self._base is not None and state is not None and state["version"] != self._base:
+            raise StaleSnapshot(f"version {state['version']} was published after version {self._base} was read")
+
     def _switch(self, version: int, locations: dict[str, str], last_run) -> None:
-        now = dt.datetime.now().replace(microsecond=0)
-        rows = [(version, name, locations[name], last_run, now) for name in TABLES]
-        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.manifest_path
-        )
+        publication = uuid.uuid4().hex
+        row = (version, publication, {name: locations[name] for name in TABLES}, last_run, dt.datetime.now())
+        self.spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest_path)
+        if self.current()["publication"] != publication:
+            raise StaleSnapshot(f"version {version} was published by another job at the same moment")
+        self._base = version
 
     def register(self, source: str, last_run=None) -> None:
         """Make the catalogue stored at ``source`` the first version, in place:

@@ -12,7 +12,7 @@ from rewatch.operators import lifecycle as ops
 from rewatch.plans import lifecycle
 from rewatch.sources.catalogue import SchemaMismatch, load_catalogue
 from rewatch.sources.schema import TABLES, TITLE_LINK_TABLES
-from rewatch.sources.snapshots import SnapshotStore
+from rewatch.sources.snapshots import SnapshotStore, StaleSnapshot, open_store
 from tests.oracle import assert_same_rows, duck, reference_sql
 
 STORE_JOBS = [
@@ -79,7 +79,7 @@ def _rows(df):
     return Counter(tuple(r) for r in df.collect())
 
 
-def test_catch_up_equals_nightly_replay_and_resumes(spark, data_dir, scratch):
+def test_catch_up_equals_nightly_replay_and_resumes(spark, data_dir, scratch, monkeypatch):
     path = os.path.join(data_dir, "sf0.001")
     start, end = dt.datetime(2025, 6, 20), dt.datetime(2025, 7, 1)
     t = load_catalogue(spark, path)
@@ -95,10 +95,45 @@ def test_catch_up_equals_nightly_replay_and_resumes(spark, data_dir, scratch):
         night += dt.timedelta(days=1)
 
     root = os.path.join(scratch, "store")
-    stopped = lifecycle.catch_up_daily_jobs(spark, path, store=root, last_run=start, as_of=end, stop_after=4)
-    assert stopped.count() == 0
+    replay, stop = ops.nightly_titles, start + dt.timedelta(days=5)
+
+    def fails_on_the_fifth_night(tables, night):
+        if night == stop:
+            raise ConnectionError("made up for the test")
+        return replay(tables, night)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ops, "nightly_titles", fails_on_the_fifth_night)
+        with pytest.raises(ConnectionError):
+            lifecycle.catch_up_daily_jobs(spark, path, store=root, last_run=start, as_of=end)
     got = lifecycle.catch_up_daily_jobs(spark, path, store=root, last_run=start, as_of=end)
     assert {r.title_id: (r.moves, r.final_table, r.last_moved_at) for r in got.collect()} == history
     published = SnapshotStore(spark, root).read()
     for name in ["videos", "archived_titles", *TITLE_LINK_TABLES]:
         assert _rows(published.table(name)) == _rows(t.table(name)), name
+
+
+    # A title that is published between two catch-ups stays.
+    store = SnapshotStore(spark, root)
+    now = store.read()
+    long_after = F.lit(dt.datetime(2040, 1, 1)).cast("timestamp_ntz")
+    added = now.videos.limit(1).withColumn("video_id", F.lit(10**12)).withColumn("expires_at", long_after)
+    store.publish(now.replace(videos=now.videos.unionByName(added)), ["videos"])
+    next_day = end + dt.timedelta(days=1)
+    lifecycle.catch_up_daily_jobs(spark, path, store=root, as_of=next_day)
+    after = SnapshotStore(spark, root)
+    assert after.read().videos.filter(F.col("video_id") == 10**12).count() == 1
+    assert after.last_run() == next_day
+    assert lifecycle.catch_up_daily_jobs(spark, path, store=root, as_of=next_day).count() == 0
+
+
+def test_second_publisher_from_one_version_is_refused(spark, data_dir, scratch):
+    root = os.path.join(scratch, "store")
+    one = open_store(spark, root, os.path.join(data_dir, "sf0.001"))
+    other = SnapshotStore(spark, root)
+    mine, theirs = one.read(), other.read()
+    one.publish(mine, ["categories"])
+    published = SnapshotStore(spark, root).current()
+    with pytest.raises(StaleSnapshot):
+        other.publish(theirs, ["shows"])
+    assert SnapshotStore(spark, root).current() == published
