@@ -4,7 +4,8 @@ The element trees of a host's pages are merged: branches with the same path of t
 classes and ids are one node of the site's style tree. A node is important as far as
 it differs from page to page, measured by the entropy of its layout (the presentation)
 and of its text (the content). Menus, notices and the like repeat and score low; their
-branches are removed from each page. Elements that say what they are (nav, footer, a
+branches are removed from each page. Copies of a page count once, as all of a page's
+text repeats on its copies. Elements that say what they are (nav, footer, a
 class "comments" ...) go on every site, also where too few pages are known to compare,
 and an article element or a branch with most of a page's text always stays.
 """
@@ -12,6 +13,7 @@ and an article element or a branch with most of a page's text always stays.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -24,7 +26,7 @@ from rewatch.functions.workspace import job_folder
 
 CONTENT_SHARE = 0.9  # weight of a node's text against its layout
 LEAST_IMPORTANCE = 0.3
-LEAST_PAGES = 5  # from which a site's node is judged
+LEAST_PAGES = 5  # different pages from which a site's node is judged
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""", re.S)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -154,6 +156,19 @@ class Page:
             text = " ".join("".join(runs).replace(host, "").split()) if host else " ".join("".join(runs).split())
             yield self.branches[i][1], xxhash.xxh3_64_intdigest(" ".join(layout.get(i, []))) >> 1, xxhash.xxh3_64_intdigest(text) >> 1
 
+    def evidence(self, host: str) -> Iterator[tuple[int, str, int, int, int, int]]:
+        """(page, style path, layout, text, n, first): what :meth:`judged` gives, how
+        often, and a one on the first row of each path. ``page`` is a hash of the whole
+        text and all these branches, so copies of a page give the same rows."""
+        found = Counter(self.judged(host))
+        text = "".join(run for *_, run in self.runs)
+        text = " ".join((text.replace(host, "") if host else text).split())
+        page = xxhash.xxh3_64_intdigest(repr((text, *found.items())).encode("utf-8", "surrogatepass")) >> 1
+        paths: set[str] = set()
+        for (path, *hashes), n in found.items():
+            yield page, path, *hashes, n, int(path not in paths)
+            paths.add(path)
+
 
 def host_of(url: Column) -> Column:
     """The host of an address in lower case; empty where there is none."""
@@ -166,19 +181,22 @@ def repeated_branches(pages: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(h, *b) for h, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()) if html for b in Page(html).judged(h)]
-            columns = list(zip(*rows)) or [[], [], [], []]
-            kinds = (pa.string(), pa.string(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["host", "path", "layout", "text"])
-
-    seen = pages.filter(F.col("host") != "").select("host", "html").mapInArrow(run, "host string, path string, layout long, text long")
+            rows = [(h, *b) for h, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()) if html for b in Page(html).evidence(h)]
+            columns = list(zip(*rows)) or [[] for _ in names]
+            kinds = (pa.string(), pa.int64(), pa.string(), *[pa.int64()] * 4)
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+
+    names = ["host", "page", "path", "layout", "text", "n", "first"]
+    kind = "host string, page long, path string, layout long, text long, n long, first long"
+    seen = pages.filter(F.col("host") != "").select("host", "html").mapInArrow(run, kind).distinct()
     spread = lambda n: F.sum(F.col(n) * F.log(n))
-    texts = seen.groupBy("host", "path", "layout", "text").agg(F.count(F.lit(1)).alias("n"))
-    layouts = texts.groupBy("host", "path", "layout").agg(F.sum("n").alias("n"), spread("n").alias("in_texts"))
-    nodes = layouts.groupBy("host", "path").agg(F.sum("n").alias("n"), spread("n").alias("in_layouts"), F.sum("in_texts").alias("in_texts"))
+    texts = seen.groupBy("host", "path", "layout", "text").agg(F.sum("n").alias("n"), F.sum("first").alias("pages"))
+    summed = [F.sum("n").alias("n"), F.sum("pages").alias("pages")]
+    layouts = texts.groupBy("host", "path", "layout").agg(*summed, spread("n").alias("in_texts"))
+    nodes = layouts.groupBy("host", "path").agg(*summed, spread("n").alias("in_layouts"), F.sum("in_texts").alias("in_texts"))
     entropy = lambda c: 1 - F.col(c) / (F.col("n") * F.log("n"))  # one if all pages differ, zero if none does
     importance = (1 - CONTENT_SHARE) * entropy("in_layouts") + CONTENT_SHARE * entropy("in_texts")
-    low = nodes.filter(F.col("n") >= LEAST_PAGES).filter(importance < LEAST_IMPORTANCE)
+    low = nodes.filter(F.col("pages") >= LEAST_PAGES).filter(importance < LEAST_IMPORTANCE)
     return low.groupBy("host").agg(F.collect_list("path").alias("repeated"))
 
 
