@@ -2,7 +2,8 @@
 
 Pieces are placed from the longest to the shortest. A piece goes to the open sequence
 that it fills best. If it fits none, a new sequence opens with the length that costs
-least for each token it can be expected to hold, given what is still to be placed.
+least for each token it can be expected to hold: every length is filled on trial with
+the pieces that are still to be placed and that no open sequence counts on.
 At the end each sequence shrinks to the shortest length that holds its contents.
 
 Pieces are dealt evenly to groups of a fixed mean size, each packed on its own; with
@@ -11,7 +12,8 @@ thousands of pieces in a group, the space lost to the division is negligible.
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,17 +30,61 @@ def cost(capacity: int, longest: int) -> float:
     return capacity * (1 + 0.1 * capacity / longest)
 
 
+class Outlook:
+    """The pieces still to be placed, by length, and how many of them no open sequence
+    counts on (``free``)."""
+
+    def __init__(self, lengths: list[int]):
+        self.left = Counter(lengths)
+        self.free = Counter(lengths)
+        self.sizes = sorted({0, *lengths})
+        self.below = [i - 1 for i in range(len(self.sizes))]  # skips sizes without free pieces
+
+    def _largest(self, room: int) -> int:
+        """The length of the largest free piece that fits, 0 if there is none."""
+        at = end = bisect_right(self.sizes, room) - 1
+        while end and not self.free[self.sizes[end]]:
+            end = self.below[end]
+        while at > end:
+            self.below[at], at = end, self.below[at]
+        return self.sizes[end]
+
+    def placed(self, size: int) -> None:
+        """A piece has found its place; those that are counted on go first."""
+        self.left[size] -= 1
+        self.free[size] = min(self.free[size], self.left[size])
+
+    def trial(self, room: int) -> list[tuple[int, int]]:
+        """The free pieces (length, how many) that fill ``room``, largest first."""
+        taken = []
+        while size := self._largest(room if not taken else min(room, taken[-1][0] - 1)):
+            taken.append((size, min(self.free[size], room // size)))
+            room -= size * taken[-1][1]
+        return taken
+
+    def open(self, need: int, capacities: list[int]) -> int:
+        """The capacity of ``capacities`` to open for a piece of ``need`` tokens that
+        has just been placed. The pieces it is expected to hold are no longer free."""
+        trials = {c: self.trial(c - need) for c in capacities if c >= need}
+        held = lambda c: need + sum(size * n for size, n in trials[c])
+        best = min(trials, key=lambda c: (cost(c, capacities[-1]) / max(1, held(c)), c))
+        for size, n in trials[best]:
+            self.free[size] -= n
+        return best
+
+
 def best_fit(lengths: list[int], capacities: tuple[int, ...]) -> list[tuple[int, list[int]]]:
     """Sequences as (capacity, positions in ``lengths``); no length may exceed the
     largest capacity."""
     sizes = sorted(capacities)
-    left = sum(lengths)
+    outlook = Outlook(lengths)
     members: list[list[int]] = []
     used: list[int] = []
     rooms: list[int] = []  # distinct free spaces, sorted
     with_room: dict[int, list[int]] = {}
     for i in sorted(range(len(lengths)), key=lambda i: (-lengths[i], i)):
         need = lengths[i]
+        outlook.placed(need)
         at = bisect_left(rooms, need)
         if at < len(rooms):
             room = rooms[at]
@@ -46,14 +92,12 @@ def best_fit(lengths: list[int], capacities: tuple[int, ...]) -> list[tuple[int,
             if not with_room[room]:
                 del with_room[room], rooms[at]
         else:
-            # At equal cost a token the longer sequence opens, as more will fit it.
-            room = min((s for s in sizes if s >= need), key=lambda s: (cost(s, sizes[-1]) / max(1, min(s, left)), -s))
+            room = outlook.open(need, sizes)
             chosen = len(members)
             members.append([])
             used.append(0)
         members[chosen].append(i)
         used[chosen] += need
-        left -= need
         room -= need
         if room not in with_room:
             insort(rooms, room)

@@ -81,6 +81,16 @@ def test_packing_places_each_token_once(spark):
         assert end == (size or 0)
 
 
+def test_packing_opens_the_length_that_pieces_fill():
+    def price(lengths, capacities):
+        return sum(packing.cost(c, 16384) for c, _ in packing.best_fit(lengths, capacities))
+
+    # Seven pieces fill 8192 better than one fills 2048; a few small ones change little.
+    for lengths in ([1100] * 1000, [1100] * 1000 + [948] * 10):
+        assert price(lengths, packing.CAPACITIES) <= min(price(lengths, (c,)) for c in packing.CAPACITIES)
+    assert {c for c, _ in packing.best_fit([1100, 948] * 500, packing.CAPACITIES)} == {2048}
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     path = f"{data_dir}/sf0.01"
     truth = spark.read.parquet(f"{path}/documents.parquet").select("doc_id", "lang")
