@@ -1,9 +1,10 @@
 """Licence scans with a positional index of rare words.
 
 Every licence template is a sequence of words, indexed by its rarest ones together with
-their positions. A text's licence words are looked up there; each hit says where the
+their positions: by so many that a match, which may differ in some words, has at least
+one of them in place. A text's licence words are looked up there; each hit says where the
 template would have to start, and starts that most of its words agree with are
-matches once the template's key phrase stands at its place. How rare a word is, is
+matches once the template's key phrase stands there whole. How rare a word is, is
 counted over all texts, so words like "all" or "by" are hardly ever looked up.
 """
 
@@ -56,18 +57,23 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 class RareWordIndex:
-    """Postings (template, position) of each template's ``looked_up`` rarest words."""
+    """Postings (template, position) of each template's rarest words, which stand at more
+    positions than a match with ``agreeing`` of the words in place can have wrong."""
 
-    def __init__(self, templates: tuple[Template, ...], frequency: dict[bytes, int], looked_up: int):
+    def __init__(self, templates: tuple[Template, ...], frequency: dict[bytes, int], agreeing: float):
+        self.agreeing = agreeing
         self.templates = [(t.label, words_of(t.text), words_of(t.key)) for t in templates]
         self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
         for number, (_, words, _) in enumerate(self.templates):
-            rarest = sorted(set(words), key=lambda w: (frequency.get(w, 0), w))[:looked_up]
-            for position, word in enumerate(words):
-                if word in rarest:
-                    self.postings[word].append((number, position))
-
-    def matches(self, words: list[bytes], agreeing: float) -> list[tuple[str, int, int, float]]:
+            wrong = sum(n / len(words) >= agreeing for n in range(len(words)))  # at most so many words
+            for word in sorted(set(words), key=lambda w: (frequency.get(w, 0), w)):
+                if wrong < 0:
+                    break
+                places = [position for position, w in enumerate(words) if w == word]
+                self.postings[word] += [(number, position) for position in places]
+                wrong -= len(places)
+
+    def matches(self, words: list[bytes]) -> list[tuple[str, int, int, float]]:
         """(label, start, words, share of words in place) of every match, in order."""
         postings = self.postings
         starts = {(t, at - p) for at, w in enumerate(words) if w in postings for t, p in postings[w]}
@@ -78,7 +84,7 @@ class RareWordIndex:
                 continue
             here = words[start : start + len(template)]
             share = sum(a == b for a, b in zip(here, template)) / len(template)
-            if share >= agreeing and any(here[i : i + len(key)] == key for i in range(len(here) - len(key) + 1)):
+            if share >= self.agreeing and any(here[i : i + len(key)] == key for i in range(len(here) - len(key) + 1)):
                 found.append((label, start, len(template), share))
         return sorted(found, key=lambda m: (m[1], m[0], m[2]))
 
@@ -99,17 +105,14 @@ def word_frequencies(docs: DataFrame, templates: tuple[Template, ...]) -> dict[b
     return {bytes(r.word): r.n for r in counted.collect()}  # at most one row per word of the templates
 
 
-def scan_licences(
-    docs: DataFrame, templates: tuple[Template, ...] = NOTICES + LICENCES, looked_up: int = 3, agreeing: float = 0.8
-) -> DataFrame:
+def scan_licences(docs: DataFrame, templates: tuple[Template, ...] = NOTICES + LICENCES, agreeing: float = 0.8) -> DataFrame:
     """(doc_id, n_words, matches) for every row of ``docs`` (doc_id, text).
 
     ``matches`` lists every place where at least ``agreeing`` of a template's words are
     in place and its key phrase is whole: label, start (in words, from 0), words and
-    share. Each template is looked up by its ``looked_up`` rarest words. A null or empty
-    text has no words; repeated rows stay; no rows give no rows; other columns are
-    ignored."""
-    index = RareWordIndex(templates, word_frequencies(docs, templates), looked_up)
+    share. A null or empty text has no words; repeated rows stay; no rows give no rows;
+    other columns are ignored."""
+    index = RareWordIndex(templates, word_frequencies(docs, templates), agreeing)
     kind = pa.list_(pa.struct([("label", pa.string()), ("start", pa.int64()), ("words", pa.int64()), ("share", pa.float64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +121,7 @@ def scan_licences(
             for i, text in enumerate(batch["text"]):
                 words = words_of(text.as_py())
                 counts[i] = len(words)
-                found.append([dict(zip(("label", "start", "words", "share"), m)) for m in index.matches(words, agreeing)])
+                found.append([dict(zip(("label", "start", "words", "share"), m)) for m in index.matches(words)])
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(counts), pa.array(found, kind)], ["doc_id", "n_words", "matches"])
 
     schema = "doc_id long, n_words long, matches array<struct<label:string,start:bigint,words:bigint,share:double>>"
