@@ -14,10 +14,12 @@ from rewatch.llm import language, packing, repeats, simhash
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """Documents with text in a known language. Null texts and texts without a letter
-    go; a missing ``lang`` is filled in. The classifier learns from the labelled rows."""
-    found = language.identify(docs, docs, whole_rows=True).filter(F.col("lang_pred") != language.UNKNOWN)
-    filled = F.coalesce("row.lang", "lang_pred").alias("lang")
+    """Documents with text in a language. Null texts and texts without a letter go; a
+    missing ``lang`` is filled in. The classifier learns from the labelled rows; if there
+    are none, ``lang`` stays as it is."""
+    known = F.col("lang_pred") != language.UNKNOWN
+    found = language.identify(docs, docs, whole_rows=True).filter(known | F.col("row.text").rlike(r"\p{L}"))
+    filled = F.coalesce("row.lang", F.when(known, F.col("lang_pred"))).alias("lang")
     return found.select(*[filled if c == "lang" else F.col("row").getField(c).alias(c) for c in docs.columns])
 
 

@@ -23,6 +23,13 @@ def test_each_stage_keeps_clean_documents(spark, data_dir):
     assert packed.filter(F.col("used") > F.col("capacity")).isEmpty()
 
 
+def test_documents_without_labels_stay(spark):
+    kind = "doc_id long, text string, lang string, source string, n_chars long"
+    rows = [(1, "one text", None, "a", 8), (2, "12 !", None, "a", 4), (3, None, "en", "a", None), (None, "été", None, "a", 3)]
+    known = corpus_pipeline.known_languages(spark, spark.createDataFrame(rows, kind), "")
+    assert sorted((r.text, r.lang) for r in known.collect()) == [("one text", None), ("été", None)]
+
+
 def test_null_rows_and_repeated_ids(spark):
     kind = "doc_id long, text string, lang string, source string, n_chars long"
     rows = [(1, None, "en", None, None), (2, "one text", None, "a", 8), (2, "one text", "en", "a", 8), (None, "another text", "en", None, 12)]
