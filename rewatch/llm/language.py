@@ -110,16 +110,18 @@ def train(
 
 def fit(labelled: DataFrame, sample_rows: int = 4000) -> tuple[list[str], np.ndarray, float]:
     """Languages, weights by bin (document frequencies included) and temperature from
-    ``labelled`` (doc_id, text, lang), of which rows without text or lang are left out."""
+    ``labelled`` (doc_id, text, lang), of which rows without text or lang are left out.
+    Equal rows count once in the sample; a missing or repeated doc_id makes no difference."""
     usable = labelled.filter(F.col("text").isNotNull() & F.col("lang").isNotNull())
     counts, total = document_frequencies(usable)
     idf = np.log((1 + total) / (1 + counts)) + 0.1  # a gram in every text still counts a little
-    # Ids are drawn first, so that only the texts of the sample are moved.
-    drawn = usable.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    sample = usable.join(F.broadcast(drawn), "doc_id", "left_semi").select("doc_id", "text", "lang", F.lit(0).alias("one"))
+    # Hashes of rows are drawn first, so that only the texts of the sample are moved.
+    hashed = usable.select(F.xxhash64("doc_id", "text", "lang").alias("key"), "text", "lang")
+    drawn = hashed.select("key").distinct().orderBy("key").limit(sample_rows)
+    sample = hashed.join(F.broadcast(drawn), "key", "left_semi").distinct().withColumn("one", F.lit(0))
 
     def run(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("doc_id", "ascending"), ("lang", "ascending")])
+        rows = rows.sort_by([("key", "ascending"), ("lang", "ascending")])
         langs = sorted(set(rows["lang"].to_pylist()))
         w, t = train(rows["text"].to_pylist(), [langs.index(x) for x in rows["lang"].to_pylist()], len(langs), idf)
         table = (w * idf[:, None] * SCALE).astype("<f4")

@@ -5,10 +5,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rewatch.llm import bpe, jobs, neighbours, packing, simhash, top_products
+from rewatch.llm import bpe, jobs, language, neighbours, packing, simhash, top_products
 
 
 @pytest.fixture(scope="module")
@@ -99,6 +100,23 @@ def test_languages_of_held_out_documents(spark, data_dir):
     assert total > 50 and right >= 0.95 * total
 
 
+def test_language_sample_is_bounded_by_rows(spark, monkeypatch):
+    # Made-up texts: most rows share one id or have none, and some rows are repeated.
+    rows = [(i % 2 or None, f"{word} {i}", lang) for i in range(60) for word, lang in (("the house", "en"), ("das Haus", "de"))]
+    labelled = spark.createDataFrame(rows + rows[:1] * 50, "doc_id long, text string, lang string").checkpoint()
+
+    def counted(texts, labels, classes, idf):
+        return np.full((language.BINS, classes), 1.0), float(len(texts))
+
+    monkeypatch.setattr(language, "train", counted)
+    cloudpickle.register_pickle_by_value(language)
+    try:
+        assert language.fit(labelled, sample_rows=30)[2] == 30
+        assert language.fit(labelled)[2] == len(rows)
+    finally:
+        cloudpickle.unregister_pickle_by_value(language)
+
+
 def test_tokens_equal_the_tokenizers_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(path, encoding="utf-8") as file:
