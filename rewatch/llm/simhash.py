@@ -22,6 +22,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rewatch.functions.components import connected_components
 from rewatch.functions.workspace import ensure_checkpoint_dir
@@ -54,16 +55,19 @@ def fingerprint(text: str | None, shingle: int) -> int:
     return int(np.packbits(ones * 2 > n, bitorder="little").view("<u8")[0])
 
 
-def with_fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """(doc_id, fp) of every row of ``docs`` (doc_id, text); fp is the fingerprint as
-    a signed long."""
+def with_fingerprints(docs: DataFrame, shingle: int = 3, carried: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, fp) of every row of ``docs`` (doc_id, text), and its columns ``carried``;
+    fp is the fingerprint as a signed long."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             fps = np.array([fingerprint(t.as_py(), shingle) for t in batch["text"]], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), pa.array(fps.view(np.int64))], ["doc_id", "fp"])
+            columns = [batch["doc_id"].cast(pa.int64()), pa.array(fps.view(np.int64)), *batch.columns[2:]]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "fp", *carried])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, fp long")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *carried)
+    schema = T.StructType().add("doc_id", "long").add("fp", "long")
+    return rows.mapInArrow(run, T.StructType(schema.fields + rows.schema.fields[2:]))
 
 
 def _block_keys(fp: Column, max_bits: int, blocks: int) -> Column:
@@ -122,6 +126,18 @@ def close_links(distinct: DataFrame, max_bits: int = 3, blocks: int = 5) -> Data
     return groups.mapInArrow(run, "src long, dst long")
 
 
+def _classes(prints: DataFrame, order: Column, max_bits: int, blocks: int) -> DataFrame:
+    """(fp, component_id) for every fingerprint of ``prints``: the smallest ``order`` of
+    all rows in its class."""
+    distinct = prints.groupBy("fp").agg(F.min(order).alias("first")).checkpoint()
+    linked = connected_components(close_links(distinct.select("fp"), max_bits, blocks))
+    # Component numbers are fingerprints; each stands for its smallest document.
+    members = distinct.join(linked.withColumnRenamed("node", "fp"), "fp", "left")
+    members = members.select("fp", "first", F.coalesce("component", "fp").alias("component")).checkpoint()
+    firsts = members.groupBy("component").agg(F.min("first").alias("component_id")).checkpoint()
+    return members.join(firsts, "component").select("fp", "component_id").checkpoint()
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, blocks: int = 5) -> DataFrame:
     """The near-duplicate class of every document of ``docs`` (doc_id, text).
 
@@ -131,21 +147,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, blocks
     Repeated rows stay repeated; no rows give no rows; other columns are ignored."""
     ensure_checkpoint_dir(docs.sparkSession)
     prints = with_fingerprints(docs, shingle).checkpoint()
-    distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("first")).checkpoint()
-    linked = connected_components(close_links(distinct.select("fp"), max_bits, blocks))
-    # Component numbers are fingerprints; each stands for its smallest document.
-    members = distinct.join(linked.withColumnRenamed("node", "fp"), "fp", "left")
-    members = members.select("fp", "first", F.coalesce("component", "fp").alias("component")).checkpoint()
-    firsts = members.groupBy("component").agg(F.min("first").alias("component_id")).checkpoint()
-    classes = members.join(firsts, "component").select("fp", "component_id").checkpoint()
+    classes = _classes(prints, F.col("doc_id"), max_bits, blocks)
     return prints.join(classes, "fp").select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
 
-def keep_first(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """``docs`` without near-duplicates: of each class the document with the smallest
-    doc_id stays, once. All columns are kept. Different texts under one doc_id stay or
-    go together, and of texts without a doc_id only equal ones count as copies."""
-    classes = near_duplicates(docs, shingle, max_bits)
-    kept = classes.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    stay = docs.join(kept, "doc_id", "left_semi").unionByName(docs.filter(F.col("doc_id").isNull()))
-    return stay.dropDuplicates(["doc_id", "text"])
+def keep_first(docs: DataFrame, shingle: int = 3, max_bits: int = 3, blocks: int = 5) -> DataFrame:
+    """``docs`` without near-duplicates: of each class one row stays, with all columns.
+    It is the one with the smallest doc_id; rows without a doc_id come last, and a hash of
+    the row decides between those that share one."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    hashed = docs.withColumn("row_hash", F.xxhash64(*[F.col(f"`{c}`") for c, kind in docs.dtypes if "map<" not in kind]))
+    prints = with_fingerprints(hashed, shingle, ("row_hash",)).checkpoint()
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_hash")
+    first = _classes(prints, order, max_bits, blocks).select("component_id.doc_id", "component_id.row_hash").distinct()
+    same = hashed["doc_id"].eqNullSafe(first["doc_id"]) & (hashed["row_hash"] == first["row_hash"])
+    return hashed.join(first, same, "left_semi").dropDuplicates(["doc_id", "row_hash"]).drop("row_hash")

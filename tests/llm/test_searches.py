@@ -65,6 +65,21 @@ def test_near_duplicate_classes_equal_all_comparisons(spark):
     assert got == {i: (f"{p:016x}", g) for i, (p, g) in enumerate(zip(prints, group))}
 
 
+def test_one_row_of_each_near_duplicate_class_stays(spark):
+    # Made-up texts: near copies without an id, and ids that carry two texts.
+    rng = random.Random(4)
+    one, two, three = ([f"{rng.choice('abcdefgh')}{rng.randrange(999)}" for _ in range(2000)] for _ in range(3))
+    near = lambda words, i: " ".join([*words[:i], "edit", *words[i + 1 :]])
+    rows = [(None, near(one, 5), "x"), (None, near(one, 9), "y"), (None, near(one, 9), "y"), (1, near(two, 3), "x"), (2, near(two, 7), "x")]
+    rows += [(2, near(three, 2), "x"), (3, near(three, 8), "x"), (3, near(three, 8), "y"), (2, near(three, 6), "x")]
+    prints = [simhash.fingerprint(text, 3) for _, text, _ in rows]
+    assert all((prints[a] ^ prints[b]).bit_count() <= 3 for a, b in ((0, 1), (3, 4), (5, 6), (5, 8)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = simhash.keep_first(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text.split()[20]) for r in kept.collect()) == [(0, one[20]), (1, two[20]), (2, three[20])]
+
+
 def test_packing_places_each_token_once(spark):
     sizes = [0, None, 1, 2048, 2049, 16384, 16385, 50000, *random.Random(1).choices(range(1, 3000), k=300)]
     rows = packing.pack(spark.createDataFrame(list(enumerate(sizes)), "doc_id long, length long"), group_pieces=100).collect()
