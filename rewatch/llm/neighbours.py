@@ -55,7 +55,8 @@ def signed_axes(turned: np.ndarray, probes: int) -> np.ndarray:
 def search_block(
     ids: np.ndarray, x: np.ndarray, query_ids: np.ndarray, q: np.ndarray, k: int, tables: int, probes: int, seed: int
 ) -> tuple[list[int], list[int], list[float]]:
-    """The ``k`` nearest candidates of each query in one block."""
+    """The ``k`` nearest candidates of each query in one block. A query whose buckets hold
+    fewer than ``k`` is compared with the whole block."""
     buckets = [signed_axes(rotated(x, t, seed), 1)[:, 0] for t in range(tables)]
     probed = [signed_axes(rotated(q, t, seed), probes) for t in range(tables)]
     width = 2 * (1 << max(0, (x.shape[1] - 1).bit_length()))
@@ -66,7 +67,9 @@ def search_block(
             wanted = np.zeros(width, bool)
             wanted[probed[t][i]] = True
             hit |= wanted[buckets[t]]
-        rows = np.flatnonzero(hit & (ids != own))
+        others = ids != own
+        hit &= others
+        rows = np.flatnonzero(hit if np.count_nonzero(hit) >= k else others)
         far = np.sqrt(((x[rows] - q[i]) ** 2).sum(axis=1))
         first = np.lexsort((ids[rows], far))[:k]
         out[0].extend([own] * len(first))

@@ -47,6 +47,14 @@ def test_neighbours_have_high_recall_and_exact_scores(vectors):
     assert hits >= 0.9 * len(range(0, len(x), 20)) * 10
 
 
+def test_queries_with_few_hits_still_get_k_neighbours():
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(20, 64))
+    ids = np.arange(20)
+    found = neighbours.search_block(ids, x, ids, x, 10, tables=16, probes=6, seed=7)
+    assert np.bincount(found[0]).tolist() == [10] * 20
+
+
 def test_near_duplicate_classes_equal_all_comparisons(spark):
     rng = random.Random(8)
     long = [rng.choice("abcdefghijkl") * rng.randint(1, 4) for _ in range(300)]
