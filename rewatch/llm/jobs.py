@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewatch.llm import bpe, language, licences, main_text, neighbours, packing, repeats, simhash, top_products
+from rewatch.llm import bpe, language, licences, main_text, neighbours, packing, phrases, repeats, simhash, top_products
 
 
 def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -76,3 +76,8 @@ def nearest_vectors(spark: SparkSession, path: str) -> DataFrame:
 def largest_products(spark: SparkSession, path: str) -> DataFrame:
     """The five vectors with the largest inner product with every fiftieth vector."""
     return top_products.top_products(_table(spark, path, "embeddings"), F.col("id") % 50 == 0, k=5)
+
+
+def set_phrases(spark: SparkSession, path: str) -> DataFrame:
+    """The 2,000 strongest set phrases of every language."""
+    return phrases.collocations(_table(spark, path, "documents"), least=30, covered=80, top=2000)
