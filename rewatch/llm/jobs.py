@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewatch.llm import bpe, language, licences, main_text, neighbours, packing, phrases, repeats, simhash, top_products
+from rewatch.llm import bpe, language, licences, main_text, neighbours, overlap, packing, phrases, repeats, simhash, top_products
 
 
 def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -81,3 +81,8 @@ def largest_products(spark: SparkSession, path: str) -> DataFrame:
 def set_phrases(spark: SparkSession, path: str) -> DataFrame:
     """The 2,000 strongest set phrases of every language."""
     return phrases.collocations(_table(spark, path, "documents"), least=30, covered=80, top=2000)
+
+
+def overlap_classes(spark: SparkSession, path: str) -> DataFrame:
+    """The class of documents that share four fifths of their five-word shingles."""
+    return overlap.overlap_classes(_table(spark, path, "documents"), shingle=5, percent=80)
