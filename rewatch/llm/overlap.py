@@ -17,19 +17,20 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rewatch.functions.components import connected_components
 from rewatch.functions.workspace import job_folder
 from rewatch.llm.hashset import HashSet
-from rewatch.llm.words import Codes, joined, text_slices
+from rewatch.llm.words import mixed, text_slices, word_hashes
 
 COMMON = 1000  # a shingle that so many documents would be looked up by comes last
-WIDTH = 1024  # bits of a bitmap
 TILE = 1 << 21  # shingles of a tile that are compared in one task
 HELD = 1 << 22  # shingles that a task counts at a time
 
+_WEIGHT = np.uint64(0x9E3779B97F4A7C15)
+
 
 def shingle_set(hashes: np.ndarray, shingle: int) -> np.ndarray:
     """The distinct shingles of a text, given its words' hashes: sorted 64-bit numbers. Fewer
@@ -38,19 +39,22 @@ def shingle_set(hashes: np.ndarray, shingle: int) -> np.ndarray:
     if not size:
         return hashes
     end = len(hashes) - size + 1
-    found = hashes[:end]
+    found = hashes[:end] * _WEIGHT
     for further in range(1, size):
-        found = joined(found, hashes[further : further + end])
-    return np.unique(found)
+        found += hashes[further : further + end]
+        found *= _WEIGHT
+    found = mixed(found)
+    found.sort()
+    return found[np.append(True, found[1:] != found[:-1])]
 
 
 def _sets(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     for batch in batches:
         for part in text_slices(batch):
-            numbers = Codes()
-            coded = [numbers.of((text or b"").lower().split()) for text in part["text"].cast(pa.binary()).to_pylist()]
-            hashes = numbers.hashes()
-            yield part, [shingle_set(hashes[codes], shingle) for codes in coded]
+            texts = [text or b"" for text in part["text"].cast(pa.binary()).to_pylist()]
+            hashes, starts = word_hashes(b"\n".join(texts))
+            ends = np.searchsorted(starts, np.cumsum([len(text) + 1 for text in texts])).tolist()
+            yield part, [shingle_set(hashes[first:end], shingle) for first, end in zip([0, *ends], ends)]
 
 
 def _first(elements: np.ndarray, common: HashSet | None, percent: int) -> np.ndarray:
@@ -85,14 +89,15 @@ def _looked_up(docs: DataFrame, shingle: int, percent: int, common: HashSet | No
 
 
 def bitmap(elements: np.ndarray) -> bytes:
-    """One bit per value of a shingle's highest bits, flipped for each shingle."""
-    counts = np.bincount((elements >> np.uint64(64 - WIDTH.bit_length() + 1)).astype(np.int64), minlength=WIDTH)
-    return np.packbits(counts & 1).tobytes()
+    """Two to four bits per shingle, 64 at least; each shingle flips the one it hashes to."""
+    width = max(64, 1 << (2 * len(elements)).bit_length())
+    places = (elements & np.uint64(width - 1)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=width) & 1).tobytes()
 
 
 def _prints(docs: DataFrame, shingle: int, percent: int, common: HashSet, shared: HashSet) -> DataFrame:
-    """(doc_id, n, digest, bits, keys, elements) of every document; the last four are null
-    where no other document can be similar."""
+    """(doc_id, n, digest, bits, keys) of every document; the last three are null where no
+    other document can be similar."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, sets in _sets(batches, shingle):
@@ -100,32 +105,47 @@ def _prints(docs: DataFrame, shingle: int, percent: int, common: HashSet, shared
             for elements in sets:
                 keys = _first(elements, common, percent)
                 keys = keys[shared.holds(keys)]
-                data = elements.tobytes()
-                rows.append((xxhash.xxh3_128_digest(data), bitmap(elements), keys.view(np.int64), data) if len(keys) else (None,) * 4)
-            kinds = (pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.binary())
+                rows.append((xxhash.xxh3_128_digest(elements), bitmap(elements), keys.view(np.int64)) if len(keys) else (None,) * 3)
+            kinds = (pa.binary(), pa.binary(), pa.list_(pa.int64()))
             columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)]
             sizes = pa.array([len(elements) for elements in sets], pa.int64())
-            yield pa.RecordBatch.from_arrays([part["doc_id"], sizes, *columns], ["doc_id", "n", "digest", "bits", "keys", "elements"])
+            yield pa.RecordBatch.from_arrays([part["doc_id"], sizes, *columns], ["doc_id", "n", "digest", "bits", "keys"])
+
+    return docs.mapInArrow(run, "doc_id long, n long, digest binary, bits binary, keys array<long>")
+
+
+def _elements(docs: DataFrame, shingle: int, wanted: DataFrame) -> DataFrame:
+    """``wanted`` (digest, doc_id, ...) with the ``elements`` of each set."""
+    wanted = wanted.withColumn("place", F.xxhash64("doc_id")).drop("doc_id")
+    chosen = HashSet(wanted, "place")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        few = (b.filter(pa.array(chosen.holds(b["place"].to_numpy().view(np.uint64)))) for b in batches)
+        for part, sets in _sets(few, shingle):
+            data = [elements.tobytes() for elements in sets]
+            yield pa.RecordBatch.from_arrays([part["place"], pa.array(map(xxhash.xxh3_128_digest, data), pa.binary()), pa.array(data, pa.binary())], ["place", "digest", "elements"])
 
-    return docs.mapInArrow(run, "doc_id long, n long, digest binary, bits binary, keys array<long>, elements binary")
+    found = docs.select("text", F.xxhash64("doc_id").alias("place")).mapInArrow(run, "place long, digest binary, elements binary")
+    return found.join(wanted, ["place", "digest"])
 
 
 def _differ(bits: np.ndarray, one: np.ndarray) -> np.ndarray:
     return np.bitwise_count(bits ^ one).sum(axis=1, dtype=np.int64)
 
 
-def with_partner(sizes: np.ndarray, low: np.ndarray, bits: np.ndarray, percent: int) -> np.ndarray:
-    """Whether each set of a tile may be similar to another one by size and bitmap. One of
-    the two must be of the tile's ``low`` band; other pairs belong to the next tile."""
-    found = np.zeros(len(sizes), bool)
-    for at in range(len(sizes)):
-        if not found[at]:
-            small, large = np.minimum(sizes, sizes[at]), np.maximum(sizes, sizes[at])
-            near = np.flatnonzero((small * 100 >= large * percent) & (low | low[at]))
-            near = near[_differ(bits[near], bits[at]) * (100 + percent) <= (small + large)[near] * (100 - percent)]
-            if (near != at).any():
-                found[near] = found[at] = True
-    return found
+def near_links(ids: np.ndarray, sizes: np.ndarray, bits: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that join all sets of a tile which may be similar by size and bitmap."""
+    rest, queue, links = np.arange(len(ids)), [], []
+    while len(rest):
+        if not queue:
+            queue, rest = [int(rest[0])], rest[1:]
+        at = queue.pop()
+        small, large = np.minimum(sizes[rest], sizes[at]), np.maximum(sizes[rest], sizes[at])
+        near = (small * 100 >= large * percent) & (_differ(bits[rest], bits[at]) * (100 + percent) <= (small + large) * (100 - percent))
+        links += [(int(ids[at]), int(ids[i])) for i in rest[near]]
+        queue += rest[near].tolist()
+        rest = rest[~near]
+    return links
 
 
 def spanning_links(ids: np.ndarray, bits: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -153,24 +173,30 @@ def spanning_links(ids: np.ndarray, bits: np.ndarray, sets: list[np.ndarray], pe
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), -1)
-
-
-def _tiles(sets: DataFrame, percent: int) -> DataFrame:
-    """(hub, band, lo, hi, id, n, low, bits): the tiles that each set belongs to. All sets that are
-    looked up by one shingle share a hub, the first of them. Similar sets lie in one band of
-    sizes or in neighbouring ones; a tile covers two bands. Where a hub has more sets than a
-    task should hold, they are dealt to parts, and a tile covers two parts."""
-    keys = sets.select("id", F.explode("keys").alias("key"))
-    hubs = keys.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).filter("hub < last").drop("last")
-    members = keys.join(hubs, "key").select("hub", "id").distinct().join(sets.select("id", "n", "bits"), "id")
+    """Bitmaps as rows of one width: longer ones are folded, which keeps the bound."""
+    rows = [np.frombuffer(bits, np.uint64) for bits in column.to_pylist()]
+    width = min(map(len, rows))
+    for at, bits in enumerate(rows):
+        while len(bits) > width:
+            bits = bits[: len(bits) // 2] ^ bits[len(bits) // 2 :]
+        rows[at] = bits
+    return np.stack(rows)
+
+
+def _tiles(members: DataFrame, percent: int, undivided: int) -> DataFrame:
+    """(hub, band, lo, hi, id): the tiles of the sets ``members`` (hub, id, n). A hub with up
+    to ``undivided`` shingles is one tile. Otherwise its sets are banded by size: similar ones lie in one band
+    or in neighbouring ones, and a tile covers two bands. Where that is still more than a
+    task should hold, the sets are dealt to parts, and a tile covers two parts."""
+    members = _stored(members, "overlap-members")
+    hubs = members.groupBy("hub").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("sets")).filter("sets > 1")
     band = F.floor(F.log("n") / math.log(100 / percent)).cast("int")
-    members = members.withColumn("own", band).withColumn("band", F.explode(F.array("own", F.col("own") - 1)))
-    members = _stored(members.select("hub", "id", "n", "bits", "band", (F.col("band") == F.col("own")).alias("low")), "overlap-members")
-    parts = members.groupBy("hub", "band").agg(F.ceil(F.sum("n") / TILE).cast("int").alias("parts"), F.count(F.lit(1)).alias("sets"))
-    dealt = members.join(parts.filter("sets > 1"), ["hub", "band"]).withColumn("mine", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+    bands = F.when(F.col("total") > undivided, F.array(band, band - 1)).otherwise(F.array(F.lit(-1)))
+    banded = members.join(hubs, "hub").select("hub", "id", "n", F.explode(bands).alias("band"))
+    parts = banded.groupBy("hub", "band").agg(F.ceil(F.sum("n") / TILE).cast("int").alias("parts"))
+    dealt = banded.join(parts, ["hub", "band"]).withColumn("mine", F.pmod(F.xxhash64("id"), "parts").cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    return dealt.select("hub", "band", F.least("mine", "other").alias("lo"), F.greatest("mine", "other").alias("hi"), "id", "n", "low", "bits")
+    return dealt.select("hub", "band", F.least("mine", "other").alias("lo"), F.greatest("mine", "other").alias("hi"), "id")
 
 
 def _stored(frame: DataFrame, name: str) -> DataFrame:
@@ -179,33 +205,36 @@ def _stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
-def _links(sets: DataFrame, percent: int) -> DataFrame:
-    """(src, dst): links that lead from each of ``sets`` to all similar ones."""
-    tile = ["hub", "band", "lo", "hi"]
+def _links(docs: DataFrame, sets: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """(src, dst): links that lead from each of the ``sets`` of ``docs`` to all similar ones."""
+
+    def gathered(rows: DataFrame, *columns: str) -> DataFrame:
+        return rows.groupBy("hub", "band", "lo", "hi").agg(F.collect_list(F.struct(*columns)).alias("sets")).filter(F.size("sets") > 1)
 
-    def gathered(rows: DataFrame, *columns: str | Column) -> DataFrame:
-        return rows.groupBy(*tile).agg(F.collect_list(F.struct(*columns)).alias("sets")).filter(F.size("sets") > 1)
+    def table(links: list[tuple[int, int]]) -> pa.RecordBatch:
+        pairs = np.array(links, np.int64).reshape(-1, 2)
+        return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["src", "dst"])
 
     def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, held in enumerate(batch["sets"]):
-                ids, sizes, low, bits = held.values.flatten()
-                found = pa.array(with_partner(sizes.to_numpy(), low.to_numpy(zero_copy_only=False), _matrix(bits), percent))
-                ids, bits = ids.filter(found), bits.filter(found)
-                own = [pa.repeat(batch[name][row], len(ids)) for name in tile]
-                yield pa.RecordBatch.from_arrays([*own, ids, bits], [*tile, "id", "bits"])
+        for held in (held for batch in batches for held in batch["sets"]):
+            ids, sizes, bits = held.values.flatten()
+            yield table(near_links(ids.to_numpy(), sizes.to_numpy(), _matrix(bits), percent))
 
     def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for held in batch["sets"]:
-                ids, bits, elements = held.values.flatten()
-                links = spanning_links(ids.to_numpy(), _matrix(bits), [np.frombuffer(e, np.uint64) for e in elements.to_pylist()], percent)
-                pairs = np.array(links, np.int64).reshape(-1, 2)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["src", "dst"])
+        for held in (held for batch in batches for held in batch["sets"]):
+            ids, bits, elements = held.values.flatten()
+            yield table(spanning_links(ids.to_numpy(), _matrix(bits), [np.frombuffer(e, np.uint64) for e in elements.to_pylist()], percent))
 
-    near = gathered(_tiles(sets, percent), "id", "n", "low", "bits").mapInArrow(narrow, "hub long, band int, lo int, hi int, id long, bits binary")
-    near = _stored(near, "overlap-near").join(sets.select("id", "elements"), "id")
-    return gathered(near, "id", "bits", "elements").mapInArrow(exact, "src long, dst long")
+    # All sets that are looked up by one shingle share a hub, the first of them.
+    keys = sets.select("id", F.explode("keys").alias("key"))
+    hubs = keys.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).filter("hub < last").drop("last")
+    met = keys.join(hubs, "key").select("hub", "id").distinct().join(sets.select("id", "n"), "id")
+    tiles = _tiles(met, percent, 0).join(sets.select("id", "n", "bits"), "id")
+    near = connected_components(gathered(tiles, "id", "n", "bits").mapInArrow(narrow, "src long, dst long"))
+    # Each set's shingles move once, to the sets that its bitmap links it to.
+    near = near.select(F.col("component").alias("hub"), F.col("node").alias("id")).join(sets.select("id", "n"), "id")
+    tiles = _stored(_tiles(near, percent, TILE).join(sets.select("id", "digest", "doc_id", "bits"), "id"), "overlap-near")
+    return gathered(_elements(docs, shingle, tiles), "id", "bits", "elements").mapInArrow(exact, "src long, dst long")
 
 
 def overlap_classes(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -222,10 +251,10 @@ def overlap_classes(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     common = _looked_up(rows, shingle, percent, None, COMMON)
     shared = _looked_up(rows, shingle, percent, common, 2)
     prints = _stored(_prints(rows, shingle, percent, common, shared), "overlap-prints")
-    sets = prints.filter("digest IS NOT NULL").drop("doc_id").dropDuplicates(["digest"])
+    sets = prints.filter("digest IS NOT NULL").dropDuplicates(["digest"])
     sets = _stored(sets.withColumn("id", F.monotonically_increasing_id()), "overlap-sets")
 
-    linked = connected_components(_links(sets, percent)).withColumnRenamed("node", "id")
+    linked = connected_components(_links(rows, sets, shingle, percent)).withColumnRenamed("node", "id")
     members = sets.select("digest", "id").join(linked, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
     firsts = prints.filter("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("first")).join(members, "digest")
     firsts = _stored(firsts, "overlap-classes")

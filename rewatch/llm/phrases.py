@@ -48,27 +48,26 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[
             yield from texts.items()
 
 
-def _counted(docs: DataFrame, counts: Callable[[str, list[bytes]], Iterator[tuple[tuple, int]]], schema: str, types: list[pa.DataType]) -> DataFrame:
-    """Sums of ``counts`` (key, number) over the words of each task's texts, handed over
-    whenever many keys are held."""
+def _counted(docs: DataFrame, count: Callable[[str, list[bytes], Counter], None], name: str) -> DataFrame:
+    """(lang, ``name``, f): what ``count`` adds to a counter for the words of each task's
+    texts, handed over whenever much is held."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter = Counter()
+        held: dict[str, Counter] = {}
 
-        def table() -> pa.RecordBatch:
-            columns = [*zip(*held)] + [tuple(held.values())] if held else [()] * len(types)
-            names = [field.split()[0] for field in schema.split(", ")]
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if t == pa.string() else t).cast(t) for c, t in zip(columns, types)], names)
+        def tables() -> Iterator[pa.RecordBatch]:
+            while held:
+                lang, counts = held.popitem()
+                keys = pa.array(counts, pa.binary()).cast(pa.string())
+                yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(keys)), keys, pa.array(counts.values(), pa.int64())], ["lang", name, "f"])
 
         for lang, words in _by_language(batches):
-            for key, number in counts(lang, words):
-                held[key] += number
-            if len(held) > HELD:
-                yield table()
-                held.clear()
-        yield table()
+            count(lang, words, held.setdefault(lang, Counter()))
+            if sum(map(len, held.values())) > HELD:
+                yield from tables()
+        yield from tables()
 
-    return docs.mapInArrow(run, schema)
+    return docs.mapInArrow(run, f"lang string, {name} string, f long")
 
 
 def _stored(frame: DataFrame, name: str) -> DataFrame:
@@ -80,12 +79,11 @@ def _stored(frame: DataFrame, name: str) -> DataFrame:
 def word_counts(docs: DataFrame) -> DataFrame:
     """(lang, phrase, f): how often each word occurs in each language."""
 
-    def counts(lang: str, words: list[bytes]) -> Iterator[tuple[tuple, int]]:
-        found = Counter(words)
-        del found[_END]
-        return (((lang.encode(), word), number) for word, number in found.items())
+    def count(lang: str, words: list[bytes], held: Counter) -> None:
+        held.update(words)
+        del held[_END]
 
-    rows = _counted(docs, counts, "lang string, phrase string, f long", [pa.string(), pa.string(), pa.int64()])
+    rows = _counted(docs, count, "phrase")
     return rows.groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
 
 
@@ -101,49 +99,56 @@ def _pairs(lang: str, words: list[bytes], frequent: HashSet) -> tuple[np.ndarray
     return joined(hashes[:-1], hashes[1:]), known[:-1] & known[1:]
 
 
-def frequent_pairs(docs: DataFrame, frequent: HashSet, least: int) -> HashSet:
-    """Hashes of all pairs of neighbouring words that occur ``least`` times."""
+def _triples(pairs: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every three words, and whether all are frequent, from those of ``_pairs``."""
+    return joined(pairs[:-1], pairs[1:]), known[:-1] & known[1:]
+
+
+def frequent_starts(docs: DataFrame, frequent: HashSet, least: int) -> HashSet:
+    """Hashes of all two and all three neighbouring words that occur ``least`` times."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
         def table() -> pa.RecordBatch:
-            pairs, counts = np.unique(np.concatenate([*held, np.empty(0, np.uint64)]), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(counts)], ["pair", "f"])
+            starts, counts = np.unique(np.concatenate([*held, np.empty(0, np.uint64)]), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(starts.view(np.int64)), pa.array(counts)], ["start", "f"])
 
         for lang, words in _by_language(batches):
             pairs, known = _pairs(lang, words, frequent)
-            held.append(pairs[known])
-            size += len(held[-1])
+            triples, all_known = _triples(pairs, known)
+            held += [pairs[known], triples[all_known]]
+            size += len(held[-1]) + len(held[-2])
             if size > HELD * 8:
                 yield table()
                 held, size = [], 0
         yield table()
 
-    sums = docs.mapInArrow(run, "pair long, f long").groupBy("pair").agg(F.sum("f").alias("f"))
-    return HashSet(sums.filter(F.col("f") >= least), "pair")
+    sums = docs.mapInArrow(run, "start long, f long").groupBy("start").agg(F.sum("f").alias("f"))
+    return HashSet(sums.filter(F.col("f") >= least), "start")
 
 
-def suffixes(docs: DataFrame, frequent: HashSet, pairs: HashSet) -> DataFrame:
-    """(lang, suffix, f): the up to ``LONGEST`` words from every place on whose pairs are
-    frequent, two at least, and how often they were met. Each word is followed by a space."""
+def suffixes(docs: DataFrame, frequent: HashSet, starts: HashSet) -> DataFrame:
+    """(lang, suffix, f): the two to ``LONGEST`` words from a place on of which all two and
+    all three neighbours are frequent, and how often they were met. Each word is followed
+    by a space."""
 
-    def counts(lang: str, words: list[bytes]) -> Iterator[tuple[tuple, int]]:
-        pair, known = _pairs(lang, words, frequent)
-        linked = np.append(known & pairs.holds(pair), np.zeros(LONGEST, bool))
-        places = np.flatnonzero(linked)
-        going, size, name = np.ones(len(places), bool), np.ones(len(places), np.int64), np.zeros(len(places), np.uint64)
-        pair = np.append(pair, np.zeros(LONGEST, np.uint64))
-        for further in range(LONGEST - 1):
-            going = going & linked[places + further]
+    def count(lang: str, words: list[bytes], held: Counter) -> None:
+        pairs, known = _pairs(lang, words, frequent)
+        triples, all_known = _triples(pairs, known)
+        two = np.append(known & starts.holds(pairs), np.zeros(LONGEST, bool))
+        three = np.append(all_known & starts.holds(triples), np.zeros(LONGEST, bool))
+        places = np.flatnonzero(two)
+        going, size, name = np.ones(len(places), bool), np.full(len(places), 2), pairs[places]
+        for further in range(1, LONGEST - 1):
+            going = going & two[places + further] & three[places + further - 1]
             size += going
-            name = np.where(going, joined(name, pair[places + further]), name)
+            name[going] = joined(name[going], pairs[places[going] + further])
         _, first, number = np.unique(name, return_index=True, return_counts=True)
-        key = lang.encode()
         for at, length, often in zip(places[first].tolist(), size[first].tolist(), number.tolist()):
-            yield (key, b" ".join(words[at : at + length]) + b" "), often
+            held[b" ".join(words[at : at + length]) + b" "] += often
 
-    return _counted(docs, counts, "lang string, suffix string, f long", [pa.string(), pa.string(), pa.int64()])
+    return _counted(docs, count, "suffix")
 
 
 def subtree(leaves: Iterator[tuple[str, str, int]], least: int) -> Iterator[tuple[str, str, int]]:
@@ -205,7 +210,7 @@ def collocations(docs: DataFrame, least: int = 30, covered: int = 80, top: int =
     words = _stored(word_counts(rows), "phrase-words")
     often = words.filter(F.col("f") >= least)
     frequent = HashSet(often, F.xxhash64("lang", "phrase"))
-    leaves = _stored(suffixes(rows, frequent, frequent_pairs(rows, frequent, least)), "phrase-suffixes")
+    leaves = _stored(suffixes(rows, frequent, frequent_starts(rows, frequent, least)), "phrase-suffixes")
     found = _stored(phrase_counts(leaves, least), "phrase-counts").withColumn("size", F.size(F.split("phrase", " ")))
 
     known = often.unionByName(found.select("lang", "phrase", "f"))

@@ -3,10 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from rewatch.llm import overlap
-from rewatch.llm.overlap import overlap_classes, spanning_links, with_partner
+from rewatch.llm import overlap, words
+from rewatch.llm.overlap import near_links, overlap_classes, spanning_links
 
 
 def by_brute_force(texts: list[str | None], percent: int = 80) -> list[tuple[int, int]]:
@@ -71,8 +72,21 @@ def test_bitmaps_lose_no_similar_set():
     rng = np.random.default_rng(1)
     base = rng.integers(0, 2**64, 900, np.uint64)
     sets = [np.unique(np.concatenate([base[: rng.integers(700, 900)], rng.integers(0, 2**64, rng.integers(0, 150), np.uint64)])) for _ in range(80)]
-    bits = np.frombuffer(b"".join(map(overlap.bitmap, sets)), np.uint64).reshape(len(sets), -1)
+    bits = overlap._matrix(pa.array(map(overlap.bitmap, sets)))
     similar = np.array([[len(np.intersect1d(a, b)) * 100 >= len(np.union1d(a, b)) * 80 for b in sets] for a in sets])
-    assert with_partner(np.array(list(map(len, sets))), np.ones(80, bool), bits, 80)[similar.sum(1) > 1].all()
+    near = near_links(np.arange(80), np.array(list(map(len, sets))), bits, 80)
+    assert set(np.flatnonzero(similar.sum(1) > 1)) <= {i for link in near for i in link}
     links = spanning_links(np.arange(80), bits, sets, 80)
     assert links and all(similar[a, b] for a, b in links)
+
+
+def test_words_have_equal_hashes_only_if_they_are_equal(monkeypatch):
+    rng = random.Random(2)
+    data = "".join(rng.choice(["a", "B", "b", "é", "0", " ", "\t", "\x1f", "\r", "\x0b"]) for _ in range(5000)).encode() + b"x" * 900
+    for block in (1 << 20, 64):
+        monkeypatch.setattr(words, "BLOCK", block)
+        hashes, starts = words.word_hashes(data)
+        found = data.lower().split()
+        assert [data.lower()[s:].split(None, 1)[0] for s in starts.tolist()] == found
+        assert len(set(zip(hashes.tolist(), found))) == len(set(found)) == len(set(hashes.tolist()))
+    assert len(words.word_hashes(b" \n")[0]) == len(words.word_hashes(b"")[0]) == 0
