@@ -37,12 +37,15 @@ def write_table(df: DataFrame, folder: str) -> DataFrame:
 
 
 def read_if_present(spark: SparkSession, folder: str, schema: StructType) -> DataFrame | None:
-    """The Parquet table stored at ``folder``, or None when nothing is stored yet."""
+    """The Parquet table stored at ``folder``, or None when nothing is stored yet. A folder
+    that is there but cannot be read is an error."""
     from pyspark.errors import AnalysisException
 
     try:
         return spark.read.schema(schema).parquet(folder)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -54,3 +57,19 @@ def append_new(df: DataFrame, folder: str, key: list[str]) -> None:
     stored = read_if_present(df.sparkSession, folder, df.schema)
     fresh = df if stored is None else df.join(stored.select(*key), key, "left_anti")
     fresh.write.mode("append").parquet(folder)
+
+
+def batch_name(df: DataFrame) -> str:
+    """A name that follows from the rows of a batch, in whatever order they come."""
+    row = F.xxhash64(*df.columns)
+    count, total = df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(row, F.lit(1))) + F.sum(row % 1000003)).first()
+    return f"{count}-{(total or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
+
+
+def append_once(df: DataFrame, folder: str, batch: str) -> None:
+    """Append rows that have no key of their own, marked with the name of their ``batch``.
+    If rows of that batch are stored already, nothing happens."""
+    marked = df.withColumn("batch", F.lit(batch))
+    stored = read_if_present(df.sparkSession, folder, marked.schema)
+    if stored is None or stored.filter(F.col("batch") == batch).isEmpty():
+        marked.write.mode("append").partitionBy("batch").parquet(folder)
