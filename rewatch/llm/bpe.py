@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -21,12 +21,14 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rewatch.llm.words import text_slices
+
 # The public split pattern of byte-level BPE vocabularies.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # No word goes on over white space, so a text may first be cut in front of it.
 CHUNKS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
-KEPT = 1 << 20  # encoded chunks, and word ends, that a worker remembers
-LONG = 64  # bytes from which a word is searched without recursion
+KEPT = 1 << 17  # encoded chunks, word ends and arcs that a worker remembers, each at most
+LONG = 64  # bytes from which a word is searched without recursion, and not remembered
 
 
 def _byte_letters() -> dict[str, int]:
@@ -37,6 +39,11 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def _token_bytes(vocab: dict[str, int]) -> dict[int, bytes]:
+    letters = _byte_letters()
+    return {i: bytes(letters[c] for c in token) for token, i in vocab.items()}
+
+
 class Automaton(dict):
     """The automaton of one tokenizer definition (a ``tokenizers`` JSON text with a
     byte-level BPE model). As a dictionary it maps each chunk of text met so far to its token
@@ -45,10 +52,8 @@ class Automaton(dict):
     def __init__(self, definition: str):
         super().__init__()
         spec = json.loads(definition)
-        letters = _byte_letters()
         vocab = spec["model"]["vocab"]
-        self.labels = {i: bytes(letters[c] for c in token) for token, i in vocab.items()}
-        self.ids = {label: i for i, label in self.labels.items()}
+        self.ids = {label: i for i, label in _token_bytes(vocab).items()}
         self.reach: dict[bytes, int] = {}  # the longest label that begins with three given bytes
         for label in self.ids:
             self.reach[label[:3]] = max(self.reach.get(label[:3], 2), len(label))
@@ -61,7 +66,6 @@ class Automaton(dict):
             self.merged[u, v] = rank
             self.made.setdefault(vocab[left + right], (rank, u, v))
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
-        self.labels |= {i: text.encode() for text, i in self.special.items()}
         self.specials = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.arcs: dict[tuple[int, int], bool] = {}
 
@@ -86,6 +90,8 @@ class Automaton(dict):
     def follows(self, a: int, b: int) -> bool:
         known = self.arcs.get((a, b))
         if known is None:
+            if len(self.arcs) >= KEPT:
+                self.arcs.clear()
             known = self.arcs[a, b] = self._arc(a, b, len(self.merged))
         return known
 
@@ -147,7 +153,8 @@ class Automaton(dict):
         ids = b""
         for word in map(str.encode, WORDS.findall(chunk)):
             ids += self._rest(word)[1] if len(word) <= LONG else b"".join(t.to_bytes(4, "little") for t in self.path(word))
-        self[chunk] = ids
+        if len(chunk) <= LONG:
+            self[chunk] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
@@ -159,10 +166,6 @@ class Automaton(dict):
             self.special[p].to_bytes(4, "little") if i % 2 else b"".join(map(self.__getitem__, CHUNKS.findall(p))) for i, p in enumerate(parts)
         )
 
-    def decode(self, ids: bytes) -> str:
-        """The labels on the arcs of a path; bytes that are no UTF-8 become U+FFFD."""
-        return b"".join(map(self.labels.__getitem__, memoryview(ids).cast("I").tolist())).decode("utf-8", "replace")
-
 
 @lru_cache(maxsize=1)
 def automaton(definition: str) -> Automaton:
@@ -170,14 +173,32 @@ def automaton(definition: str) -> Automaton:
     return Automaton(definition)
 
 
-def _map(df: DataFrame, definition: str, source: str, target: str, kind: pa.DataType, sql_type: str, method: str) -> DataFrame:
+@lru_cache(maxsize=1)
+def labels(definition: str) -> dict[int, bytes]:
+    """The label of every arc, by the token that the arc leads to."""
+    spec = json.loads(definition)
+    return _token_bytes(spec["model"]["vocab"]) | {t["id"]: t["content"].encode() for t in spec.get("added_tokens", [])}
+
+
+def encoder(definition: str) -> Callable[[str], bytes]:
+    return automaton(definition).encode
+
+
+def decoder(definition: str) -> Callable[[bytes], str]:
+    """Puts together the labels on the arcs of a path; bytes that are no UTF-8 become U+FFFD."""
+    label = labels(definition).__getitem__
+    return lambda ids: b"".join(map(label, memoryview(ids).cast("I").tolist())).decode("utf-8", "replace")
+
+
+def _map(df: DataFrame, definition: str, source: str, target: str, kind: pa.DataType, sql_type: str, prepare: Callable) -> DataFrame:
     shared = df.sparkSession.sparkContext.broadcast(definition)  # one vocabulary file
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        convert = getattr(automaton(shared.value), method)
+        convert = prepare(shared.value)
         for batch in batches:
-            made = pa.array([convert(x.as_py()) for x in batch[source]], kind)
-            yield pa.RecordBatch.from_arrays([*batch.columns, made], [*batch.schema.names, target])
+            for part in text_slices(batch, source):
+                made = pa.array([convert(x.as_py()) for x in part[source]], kind)
+                yield pa.RecordBatch.from_arrays([*part.columns, made], [*part.schema.names, target])
 
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields), f"`{target}` {sql_type}"])
     return df.mapInArrow(run, schema)
@@ -191,11 +212,11 @@ def encode(docs: DataFrame, definition: str) -> DataFrame:
     own ids. A null or empty text has no ids; repeated rows stay; no rows give no rows;
     other columns are ignored."""
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return _map(texts, definition, "text", "ids", pa.binary(), "binary", "encode").drop("text")
+    return _map(texts, definition, "text", "ids", pa.binary(), "binary", encoder).drop("text")
 
 
 def decode(encoded: DataFrame, definition: str) -> DataFrame:
     """``encoded`` with the column ``decoded``, the text that ``ids`` spell; null ids
     count as none."""
     ids = encoded.withColumn("ids", F.coalesce("ids", F.lit(b"")))
-    return _map(ids, definition, "ids", "decoded", pa.string(), "string", "decode")
+    return _map(ids, definition, "ids", "decoded", pa.string(), "string", decoder)

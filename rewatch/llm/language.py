@@ -11,11 +11,12 @@ sample of at most ``sample_rows`` of them, in one task.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +26,7 @@ LONGEST_GRAM = 3
 SCALE = 16.0  # brings the length of a text's feature vector near one
 PIECE = 1 << 20  # characters that are turned to features at a time
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def gram_bins(text: str) -> Iterator[np.ndarray]:
@@ -156,11 +157,14 @@ def identify(docs: DataFrame, labelled: DataFrame, sample_rows: int = 4000, whol
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = [guess(t.as_py()) for t in batch["text"]]
+            texts = pc.struct_field(batch["row"], "text") if whole_rows else batch["text"]
+            made = [guess(t.as_py()) for t in texts]
             guesses = [pa.array([m[0] for m in made], pa.string()), pa.array([m[1] for m in made], pa.float64())]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *guesses, *batch.columns[2:]], ["doc_id", "lang_pred", "score", *batch.schema.names[2:]])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *guesses, *([batch["row"]] if whole_rows else [])], schema.names)
 
-    carried = [F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")] if whole_rows else []
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *carried)
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row if whole_rows else "text")
     schema = T.StructType([rows.schema["doc_id"]]).add("lang_pred", "string").add("score", "double")
-    return rows.mapInArrow(run, T.StructType(schema.fields + rows.schema.fields[2:]))
+    if whole_rows:
+        schema = schema.add(rows.schema["row"])
+    return rows.mapInArrow(run, schema)

@@ -156,9 +156,12 @@ def keep_first(docs: DataFrame, shingle: int = 3, max_bits: int = 3, blocks: int
     It is the one with the smallest doc_id; rows without a doc_id come last, and a hash of
     the row decides between those that share one."""
     ensure_checkpoint_dir(docs.sparkSession)
-    hashed = docs.withColumn("row_hash", F.xxhash64(*[F.col(f"`{c}`") for c, kind in docs.dtypes if "map<" not in kind]))
-    prints = with_fingerprints(hashed, shingle, ("row_hash",)).checkpoint()
-    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_hash")
+    name = "row_hash"
+    while name in docs.columns:
+        name += "_"
+    hashed = docs.withColumn(name, F.xxhash64(*[F.col(f"`{c}`") for c, kind in docs.dtypes if "map<" not in kind]))
+    prints = with_fingerprints(hashed, shingle, (name,)).checkpoint()
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", F.col(name).alias("row_hash"))
     first = _classes(prints, order, max_bits, blocks).select("component_id.doc_id", "component_id.row_hash").distinct()
-    same = hashed["doc_id"].eqNullSafe(first["doc_id"]) & (hashed["row_hash"] == first["row_hash"])
-    return hashed.join(first, same, "left_semi").dropDuplicates(["doc_id", "row_hash"]).drop("row_hash")
+    same = hashed["doc_id"].eqNullSafe(first["doc_id"]) & (hashed[name] == first["row_hash"])
+    return hashed.join(first, same, "left_semi").dropDuplicates(["doc_id", name]).drop(name)

@@ -152,3 +152,10 @@ def test_tokens_equal_the_tokenizers_library(spark):
         ids = expected.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
         assert np.frombuffer(r.ids, "<u4").tolist() == ids
         assert r.decoded == expected.decode(ids, skip_special_tokens=False)
+
+
+def test_texts_without_letters_have_no_language(spark):
+    labelled = spark.createDataFrame([(i, t, lang) for i, (t, lang) in enumerate([("the house", "en"), ("la maison", "fr")] * 8)], "doc_id long, text string, lang string")
+    odd = spark.createDataFrame([(1, "½"), (2, "²³ 12 _"), (3, None), (4, ""), (5, "la maison")], "doc_id long, text string")
+    found = {r.doc_id: r.lang_pred for r in language.identify(odd, labelled).collect()}
+    assert found == {1: "und", 2: "und", 3: "und", 4: "und", 5: "fr"}
