@@ -11,10 +11,11 @@ from rewatch.sources.schema import AVAILABLE, UNAVAILABLE
 JSON_DATE = "yyyy-MM-dd'T'HH:mm:ss"
 
 
-def title_json(t: Catalogue) -> DataFrame:
+def title_json(t: Catalogue, ids: DataFrame | None = None) -> DataFrame:
     """One compact JSON object per distinct title id, keys in the published order.
 
-    An id stored in both title tables is 'ambiguous' and gets no document."""
+    An id stored in both title tables is 'ambiguous' and gets no document. With ``ids``
+    (title_id), only those titles are read out, and one that no table has is 'not_found'."""
 
     def rows(df: DataFrame, id_col: str, status: str) -> DataFrame:
         return df.select(F.col(id_col).alias("title_id"), F.lit(status).alias("statut"), *[
@@ -22,6 +23,9 @@ def title_json(t: Catalogue) -> DataFrame:
         ])
 
     titles = rows(t.videos, "video_id", AVAILABLE).unionByName(rows(t.archived_titles, "archive_id", UNAVAILABLE))
+    if ids is not None:
+        ids = ids.filter(F.col("title_id").isNotNull()).distinct()
+        titles = titles.join(ids, "title_id", "left_semi")
     doc = F.to_json(
         F.struct(
             F.col("title_id").alias("id"),
@@ -37,8 +41,11 @@ def title_json(t: Catalogue) -> DataFrame:
         {"ignoreNullFields": "false"},
     )
     grouped = titles.groupBy("title_id").agg(F.count(F.lit(1)).alias("_n"), F.first(doc).alias("_doc"))
+    if ids is not None:
+        grouped = ids.join(grouped, "title_id", "left")
     return grouped.select(
         "title_id",
-        F.when(F.col("_n") > 1, F.lit("ambiguous")).otherwise(F.lit("ok")).alias("status"),
+        F.when(F.col("_n").isNull(), F.lit("not_found"))
+        .when(F.col("_n") > 1, F.lit("ambiguous")).otherwise(F.lit("ok")).alias("status"),
         F.when(F.col("_n") == 1, F.col("_doc")).alias("json"),
     )
