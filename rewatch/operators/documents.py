@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rewatch.functions.columns import distinct_viewings, title_ref
 from rewatch.sources.catalogue import Catalogue
 from rewatch.sources.schema import AVAILABLE, UNAVAILABLE
 
@@ -49,3 +50,29 @@ def title_json(t: Catalogue, ids: DataFrame | None = None) -> DataFrame:
         .when(F.col("_n") > 1, F.lit("ambiguous")).otherwise(F.lit("ok")).alias("status"),
         F.when(F.col("_n") == 1, F.col("_doc")).alias("json"),
     )
+
+
+def account_json(t: Catalogue) -> DataFrame:
+    """Everything held about each account as one compact JSON object, without the password.
+
+    Each kind of link is gathered per account before it meets the accounts. Repeated follows
+    and copies of a viewing count once; repeated favourites are kept."""
+
+    def gathered(rows: DataFrame, name: str, item: Column) -> DataFrame:
+        return rows.groupBy("user_id").agg(F.array_sort(F.collect_list(item)).alias(name))
+
+    viewed = F.struct(F.col("viewing_id").alias("id"), title_ref().alias("video"), F.date_format("viewed_at", JSON_DATE).alias("date"))
+    parts = {
+        "categories": gathered(t.user_categories.select("user_id", "category_id").distinct(), "categories", F.col("category_id")),
+        "emissions": gathered(t.subscriptions.select("user_id", "show_id").distinct(), "emissions", F.col("show_id")),
+        "favoris": gathered(t.favourites, "favoris", title_ref()),
+        "visionnages": gathered(distinct_viewings(t.viewings), "visionnages", viewed),
+    }
+    rows = t.users.drop("password")
+    for name, found in parts.items():
+        rows = rows.join(found, "user_id", "left").withColumn(name, F.coalesce(name, F.array().cast(found.schema[name].dataType)))
+    keys = {"user_id": "id", "login": "login", "last_name": "nom", "first_name": "prenom", "birth_date": "dateNaiss", "email": "mail",
+            "signed_up_at": "dateInscription", "newsletter": "abonnement", "country": "pays"}
+    dates = ("birth_date", "signed_up_at")
+    fields = [(F.date_format(c, JSON_DATE) if c in dates else F.col(c)).alias(key) for c, key in keys.items()]
+    return rows.select("user_id", F.to_json(F.struct(*fields, *parts), {"ignoreNullFields": "false"}).alias("json"))
