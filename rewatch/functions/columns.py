@@ -41,6 +41,17 @@ def plus_days(col: Column | str, days: int) -> Column:
     return c + F.make_dt_interval(F.lit(days))
 
 
+def weeks_since(as_of, col: Column | str) -> Column:
+    """Weeks from ``as_of`` to a time, as a fraction that is negative before ``as_of``.
+    Its floor numbers the week, which begins with its first instant."""
+    return F.timestamp_diff("SECOND", ts(as_of), F.col(col) if isinstance(col, str) else col) / F.lit(7 * 86400)
+
+
+def week_start(as_of, number: Column | str) -> Column:
+    """The instant a whole number of weeks after ``as_of``."""
+    return F.timestamp_add("DAY", (F.col(number) if isinstance(number, str) else number).cast("int") * 7, ts(as_of))
+
+
 def title_ref(video: str = "video_id", archive: str = "archive_id") -> Column:
     """A link row's title id: the live reference, else the archived one."""
     return F.coalesce(F.col(video), F.col(archive))

@@ -63,3 +63,33 @@ def top_k_per_group(
     kept = salted.withColumn("_r", F.row_number().over(first)).filter(F.col("_r") <= k).drop("_r", "_salt")
     final = Window.partitionBy(*group).orderBy(*order)
     return kept.withColumn(out, F.row_number().over(final).cast("int")).filter(F.col(out) <= k)
+
+
+def next_value(df: DataFrame, group: str, order: list[str], value: Column, out: str) -> DataFrame:
+    """Add ``out``: ``value`` of the closest later row of the same ``group`` where it is
+    not null, in ascending ``order`` (columns without nulls that make the order total).
+
+    Rows are range-partitioned like in :func:`ordered_position`, so a hot group is spread
+    over several parts. Where a part has no later value of a group, it comes from the
+    parts after it, of which only the first value of each is looked at."""
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.withColumn("_value", value)
+        .repartitionByRange(n, *[F.col(c) for c in [group, *order]])
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint()
+    )
+    later = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    backwards = Window.partitionBy("_part", group).orderBy(*[F.col(c).desc() for c in order])
+    local = ranged.withColumn("_near", F.last("_value", ignorenulls=True).over(later(backwards)))
+    entry = F.struct(*order, F.col("_value").alias("_value"))
+    firsts = ranged.groupBy("_part", group).agg(F.min(F.when(F.col("_value").isNotNull(), entry))["_value"].alias("_first"))
+    parts = Window.partitionBy(group).orderBy(F.col("_part").desc())
+    beyond = firsts.withColumn("_far", F.last("_first", ignorenulls=True).over(later(parts))).drop("_first")
+    return (
+        local.join(beyond.filter(F.col("_far").isNotNull()), ["_part", group], "left")
+        .withColumn(out, F.coalesce("_near", "_far"))
+        .drop("_part", "_value", "_near", "_far")
+    )

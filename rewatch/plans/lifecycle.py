@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rewatch.functions.columns import DEFAULT_AS_OF, as_datetime, ts
 from rewatch.functions.workspace import job_folder
-from rewatch.operators import lifecycle
+from rewatch.operators import accounts, lifecycle
 from rewatch.sources.catalogue import load_catalogue
 from rewatch.sources.schema import TABLES, TITLE_LINK_TABLES
 from rewatch.sources.sinks import read_if_present, write_table
@@ -119,6 +119,16 @@ def delete_users(spark: SparkSession, path: str, store: str | None = None):
     return _publish_with_report(s, root, changed, tables, report)
 
 
+def merge_duplicate_accounts(spark: SparkSession, path: str, store: str | None = None):
+    """Merge accounts that share an email and publish the result. The merged accounts are
+    listed, with the account that took each over, under ``merged_accounts`` in the store."""
+    s, root = _store(spark, path, store, "merge_duplicate_accounts")
+    changed, merged, report = accounts.merge_accounts(s.read())
+    write_table(merged, os.path.join(root, "merged_accounts", uuid.uuid4().hex))
+    tables = ["users", "viewings", "favourites", "user_categories", "subscriptions"]
+    return _publish_with_report(s, root, changed, tables, report)
+
+
 def delete_shows(spark: SparkSession, path: str, store: str | None = None):
     """Delete the shows whose status is exactly 'ARCHIVE'."""
     s, root = _store(spark, path, store, "delete_shows")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rewatch.operators import estimates, learned, pairs, reports, summaries, views
-from rewatch.sources.catalogue import load_catalogue
+from rewatch.operators import backtest, estimates, learned, newsletters, pairs, reports, summaries, views, watching
+from rewatch.sources.catalogue import load_catalogue, table_path
+from rewatch.sources.schema import NEWSLETTER_CHANGES
 
 
 def all_titles(spark: SparkSession, path: str) -> DataFrame:
@@ -118,3 +119,20 @@ def approx_co_viewed_pairs(spark: SparkSession, path: str) -> DataFrame:
 
 def learned_title_suggestions(spark: SparkSession, path: str) -> DataFrame:
     return learned.learned_title_suggestions(load_catalogue(spark, path))
+
+
+def title_watch_time(spark: SparkSession, path: str) -> DataFrame:
+    return watching.title_watch_time(load_catalogue(spark, path))
+
+
+def continue_watching(spark: SparkSession, path: str) -> DataFrame:
+    return watching.continue_watching(load_catalogue(spark, path))
+
+
+def recommendation_backtest(spark: SparkSession, path: str) -> DataFrame:
+    return backtest.recommendation_backtest(load_catalogue(spark, path))
+
+
+def newsletter_edition_report(spark: SparkSession, path: str) -> DataFrame:
+    changes = spark.read.schema(NEWSLETTER_CHANGES).parquet(table_path(path, "newsletter_changes"))
+    return newsletters.edition_report(load_catalogue(spark, path), changes)

@@ -75,6 +75,17 @@ SCHEMAS: dict[str, StructType] = {
     name: StructType([StructField(c, t, True) for c, t in cols]) for name, cols in COLUMNS.items()
 }
 
+# Changes of the newsletter flag, in arrival order. They are a feed beside the catalogue,
+# not one of its tables.
+NEWSLETTER_CHANGES = StructType(
+    [
+        StructField("change_id", LONG),
+        StructField("user_id", LONG),
+        StructField("newsletter", STR),
+        StructField("changed_at", TS),
+    ]
+)
+
 # Primary keys; tables missing here have no key and are identified by all columns.
 KEYS: dict[str, list[str]] = {
     "categories": ["category_id"],

@@ -23,7 +23,7 @@ def reference_sql(name: str) -> str:
 def duck(path: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
+    for t in [*TABLES, "newsletter_changes"]:
         p = os.path.join(path, f"{t}.parquet")
         if os.path.exists(p):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
