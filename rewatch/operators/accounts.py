@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rewatch.operators.lifecycle import bounded_broadcast
+from rewatch.functions.joins import bounded_broadcast
 from rewatch.sources.catalogue import Catalogue
 from rewatch.sources.schema import COLUMNS
 

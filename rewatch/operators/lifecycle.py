@@ -18,27 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rewatch.functions.columns import DEFAULT_AS_OF, plus_days, ts
+from rewatch.functions.joins import bounded_broadcast
 from rewatch.functions.ranking import ordered_position
 from rewatch.functions.workspace import ensure_checkpoint_dir
 from rewatch.sources.catalogue import Catalogue
 from rewatch.sources.schema import COLUMNS, ERR_NOT_EXPIRED, ERR_NOT_RELEASABLE, TITLE_LINK_TABLES
 
 MIN_AVAILABILITY_DAYS = 7
-# Largest id set sent to every task as a broadcast (8-byte ids: about 16 MB).
-BROADCAST_MAX_ROWS = 2_000_000
 
 LOG_SCHEMA = "table_name string, title_id long, action string, error_code int, row_count long"
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``small`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The frame is checkpointed first, so the count and the join read the same rows."""
-    ensure_checkpoint_dir(small.sparkSession)
-    small = small.checkpoint()
-    return F.broadcast(small) if small.count() <= max_rows else small
-
-
 def _sides(to_archive: bool):
     if to_archive:
         return "videos", "archived_titles", "video_id", "archive_id"
