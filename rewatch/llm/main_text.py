@@ -6,7 +6,7 @@ it differs from page to page, measured by the entropy of its layout (the present
 and of its text (the content). Menus, notices and the like repeat and score low; their
 branches are removed from each page. Copies of a page count once, as all of a page's
 text repeats on its copies. Elements that say what they are (nav, footer, a
-class "comments" ...) go on every site, also where too few pages are known to compare,
+class "comments" or "site-footer" ...) go on every site, also where too few pages are known to compare,
 and an article element or a branch with most of a page's text always stays.
 """
 
@@ -49,14 +49,28 @@ _CHROME_NAMES = {
     "notice", "popup", "promo", "promoted", "related", "replies", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored",
     "subscribe", "toolbar", "widget",
 }
+_CHROME_PARTS = {"ad", "ads", "advert", "comment", "comments", "cookie", "cookies"}  # also when another word follows: "comment-list"
+_STATES = {"has", "hide", "is", "no", "show", "with", "without"}  # "has-sidebar" tells of another element
+_MODULUS = (1 << 61) - 1
+_BASE = 0x1F3D5B79A2C4E681 % _MODULUS
+
+
+def names_chrome(name: str) -> bool:
+    """Whether a class, id or role says that its element is no main text: by its last
+    word, which names the thing ("top-menu", but not "menu-article")."""
+    words = _WORDS.findall(name)
+    return bool(words) and words[0] not in _STATES and (words[-1] in _CHROME_NAMES or words[0] in _CHROME_PARTS)
 
 
 class Page:
     """The text of a page as runs (block, branch, text), and its branches as (parent,
-    style path, tag, whether the element says it is no main text)."""
+    style path, tag, whether the element says it is no main text). A style path is a hash
+    of the names from the root down, so that deep pages take no more room than flat ones."""
 
     def __init__(self, html: str):
-        self.branches: list[tuple[int, str, str, bool]] = [(-1, "", "html", False)]
+        self.branches: list[tuple[int, int, str, bool]] = [(-1, 0, "html", False)]
+        self.extent: list[list[int]] = [[0, 0]]  # the first run of each branch and the one after its last
+        self._unclosed: Counter[str] = Counter()
         self.runs: list[tuple[int, int, str]] = []
         self._block = 0
         stack = [0]
@@ -66,6 +80,7 @@ class Page:
             if end := html[at : tag.start() if tag else len(html)]:
                 self.runs.append((self._block, stack[-1], end))
             if not tag:
+                self._leave(stack, 0)
                 return
             at = tag.end()
             name = (tag[2] or tag[5] or "").lower()
@@ -86,11 +101,20 @@ class Page:
             elif name not in _INLINE:
                 self._block += 1
 
+    def _leave(self, stack: list[int], i: int) -> None:
+        """Close the branches of ``stack`` from place ``i`` on."""
+        for branch in stack[i:]:
+            self.extent[branch][1] = len(self.runs)
+            self._unclosed[self.branches[branch][2]] -= 1
+        del stack[i:]
+
     def _close(self, stack: list[int], names: set[str], stop: set[str]) -> None:
+        if not any(self._unclosed[n] > 0 for n in names):
+            return
         for i in range(len(stack) - 1, 0, -1):
             tag = self.branches[stack[i]][2]
             if tag in names:
-                del stack[i:]
+                self._leave(stack, i)
                 return
             if tag in stop:
                 return
@@ -102,10 +126,12 @@ class Page:
             self._close(stack, _CLOSES[name], stop={"ul", "ol", "dl", "table"} - {name})
         names = sorted({w for m in _NAMES.findall(attributes) for w in "".join(m).lower().split()}) if attributes else []
         chrome = name in _CHROME_TAGS or bool(attributes) and bool(_HIDDEN.search(attributes))
-        chrome = chrome or name not in {"html", "body"} and any(w in _CHROME_NAMES for n in names for w in _WORDS.findall(n))
-        tags = {self.branches[i][2] for i in stack}
-        chrome = chrome or name == "header" and not tags & {"article", "main"}
-        self.branches.append((stack[-1], f"{self.branches[stack[-1]][1]}/{'.'.join([name, *names])}", name, chrome))
+        chrome = chrome or name not in _KEPT and any(map(names_chrome, names))
+        chrome = chrome or name == "header" and not (self._unclosed["article"] > 0 or self._unclosed["main"] > 0)
+        path = f"{self.branches[stack[-1]][1]}/{'.'.join([name, *names])}".encode("utf-8", "surrogatepass")
+        self.branches.append((stack[-1], xxhash.xxh3_64_intdigest(path) >> 1, name, chrome))
+        self.extent.append([len(self.runs), 0])
+        self._unclosed[name] += 1
         stack.append(len(self.branches) - 1)
 
     def inside(self, wanted: set[int]) -> list[bool]:
@@ -115,7 +141,7 @@ class Page:
             found.append(i in wanted or parent >= 0 and found[parent])
         return found
 
-    def text(self, repeated: set[str]) -> str:
+    def text(self, repeated: set[int]) -> str:
         """The main text without the branches whose style path is in ``repeated``."""
         size = [0] * len(self.branches)
         chrome = self.inside({i for i, b in enumerate(self.branches) if b[3]})
@@ -138,25 +164,29 @@ class Page:
         lines = (" ".join(unescape("".join(runs)).split()) for runs in blocks.values())
         return "\n".join(line for line in lines if line)
 
-    def judged(self, host: str) -> Iterator[tuple[str, int, int]]:
+    def judged(self, host: str) -> Iterator[tuple[int, int, int]]:
         """(style path, hash of the layout, hash of the text) of each branch that a
         site's style tree can judge; the host's own name does not count as text."""
-        under: dict[int, list[str]] = {}
+        # A branch's text is a stretch of runs. Its hash follows from those of the page's
+        # beginnings, so nested branches don't read their text again.
+        upto, powers, words = [0], [1], [0]
+        for *_, run in self.runs:
+            text = " ".join((run.replace(host, "") if host else run).split())
+            new = xxhash.xxh3_64_intdigest(text.encode("utf-8", "surrogatepass")) if text else None
+            upto.append(upto[-1] if new is None else (upto[-1] * _BASE + new) % _MODULUS)
+            words.append(words[-1] + (new is not None))
+            powers.append(powers[-1] * _BASE % _MODULUS)
         layout: dict[int, list[str]] = {}
-        wanted = {i for i, b in enumerate(self.branches) if b[2] not in _TEXT | _KEPT}
-        for i, (parent, _, tag, _) in enumerate(self.branches):
-            if parent in wanted:
+        wanted = [tag not in _TEXT | _KEPT for _, _, tag, _ in self.branches]
+        for parent, _, tag, _ in self.branches[1:]:
+            if wanted[parent]:
                 layout.setdefault(parent, []).append(tag)
-        for _, branch, run in self.runs:
-            while branch > 0:
-                if branch in wanted:
-                    under.setdefault(branch, []).append(run)
-                branch = self.branches[branch][0]
-        for i, runs in under.items():
-            text = " ".join("".join(runs).replace(host, "").split()) if host else " ".join("".join(runs).split())
-            yield self.branches[i][1], xxhash.xxh3_64_intdigest(" ".join(layout.get(i, []))) >> 1, xxhash.xxh3_64_intdigest(text) >> 1
-
-    def evidence(self, host: str) -> Iterator[tuple[int, str, int, int, int, int]]:
+        for i, (start, end) in enumerate(self.extent):
+            if i and wanted[i] and end > start:
+                text = (upto[end] - upto[start] * powers[words[end] - words[start]]) % _MODULUS
+                yield self.branches[i][1], xxhash.xxh3_64_intdigest(" ".join(layout.get(i, []))) >> 1, text
+
+    def evidence(self, host: str) -> Iterator[tuple[int, int, int, int, int, int]]:
         """(page, style path, layout, text, n, first): what :meth:`judged` gives, how
         often, and a one on the first row of each path. ``page`` is a hash of the whole
         text and all these branches, so copies of a page give the same rows."""
@@ -164,7 +194,7 @@ class Page:
         text = "".join(run for *_, run in self.runs)
         text = " ".join((text.replace(host, "") if host else text).split())
         page = xxhash.xxh3_64_intdigest(repr((text, *found.items())).encode("utf-8", "surrogatepass")) >> 1
-        paths: set[str] = set()
+        paths: set[int] = set()
         for (path, *hashes), n in found.items():
             yield page, path, *hashes, n, int(path not in paths)
             paths.add(path)
@@ -183,11 +213,11 @@ def repeated_branches(pages: DataFrame) -> DataFrame:
         for batch in batches:
             rows = [(h, *b) for h, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()) if html for b in Page(html).evidence(h)]
             columns = list(zip(*rows)) or [[] for _ in names]
-            kinds = (pa.string(), pa.int64(), pa.string(), *[pa.int64()] * 4)
+            kinds = (pa.string(), *[pa.int64()] * 6)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
     names = ["host", "page", "path", "layout", "text", "n", "first"]
-    kind = "host string, page long, path string, layout long, text long, n long, first long"
+    kind = "host string, page long, path long, layout long, text long, n long, first long"
     seen = pages.filter(F.col("host") != "").select("host", "html").mapInArrow(run, kind).distinct()
     spread = lambda n: F.sum(F.col(n) * F.log(n))
     texts = seen.groupBy("host", "path", "layout", "text").agg(F.sum("n").alias("n"), F.sum("first").alias("pages"))
