@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from rewatch.functions.columns import DEFAULT_AS_OF, title_ref, ts
+from rewatch.functions.columns import DEFAULT_AS_OF, plus_days, title_ref, ts
 from rewatch.operators.admission import first_failing
 from rewatch.operators.audits import exclusive_ref_failure
 from rewatch.operators.rate_limit import LIMIT, SECONDS, epoch_seconds
@@ -32,8 +32,7 @@ from rewatch.sources.catalogue import Catalogue
 from rewatch.sources.schema import COLUMNS, ERR_FUTURE_VIEWING, ERR_RATE_LIMIT
 from rewatch.streaming.source import as_instant, as_wall_time, merge_version
 
-WINDOW = "14 days"
-SLIDE = "1 day"
+WINDOW_DAYS = 14
 LATENESS = "7 days"
 VIEWING_COLUMNS = [c for c, _ in COLUMNS["viewings"]]
 
@@ -180,22 +179,32 @@ def category_weights(t: Catalogue) -> DataFrame:
     return links.join(title_row_counts(t), "T").select("T", "category", (F.col("links") * F.col("rows")).alias("w"))
 
 
-def category_window_views(stream: DataFrame, t: Catalogue) -> DataFrame:
-    """Views per (category, window end) for windows [end - 14 days, end) at every
-    midnight. Viewings more than seven days behind the watermark are dropped and
-    their windows' state is released."""
+def with_window_ends(daily: DataFrame) -> DataFrame:
+    """Rows of daily counts once for every window that holds their ``day``: windows are
+    [end - 14 days, end) for each midnight ``window_end``."""
+    ends = F.sequence(plus_days("day", 1), plus_days("day", WINDOW_DAYS), F.make_dt_interval(F.lit(1)))
+    return daily.withColumn("window_end", F.explode(ends)).drop("day")
+
+
+def category_day_views(stream: DataFrame, t: Catalogue) -> DataFrame:
+    """Views per (category, day), each viewing counted in one day only. Viewings more than
+    seven days behind the watermark are dropped and their days' state is released."""
     dated = stream.filter(F.col("viewed_at").isNotNull()).withColumn("_at", as_instant("viewed_at"))
     dated = dated.withWatermark("_at", LATENESS).dropDuplicatesWithinWatermark(["viewing_id"])
     refs = dated.select("_at", referenced_ids(dated).alias("T"))
     weighted = refs.join(category_weights(t), "T")
-    return weighted.groupBy(F.window("_at", WINDOW, SLIDE).alias("win"), "category").agg(
+    return weighted.groupBy(F.window("_at", "1 day").alias("win"), "category").agg(
         F.sum("w").cast("long").alias("views")
-    ).select("category", as_wall_time(F.col("win.end")).alias("window_end"), "views")
+    ).select("category", as_wall_time(F.col("win.start")).alias("day"), "views")
+
+
+def category_window_views(daily: DataFrame) -> DataFrame:
+    """Views per (category, window end), summed from daily counts."""
+    return with_window_ends(daily).groupBy("category", "window_end").agg(F.sum("views").alias("views"))
 
 
-def title_window_counts(stream: DataFrame, t: Catalogue) -> DataFrame:
-    """Views per (window end, category, title) for every daily 14-day window; no
-    viewing is too late, so every window stays open."""
+def title_day_counts(stream: DataFrame, t: Catalogue) -> DataFrame:
+    """Views per (day, category, title); no viewing is too late, so every day stays open."""
     dated = distinct_arrivals(stream).filter(F.col("viewed_at").isNotNull())
     members = (
         t.video_categories.select(title_ref().alias("title_id"), "category_id")
@@ -205,9 +214,9 @@ def title_window_counts(stream: DataFrame, t: Catalogue) -> DataFrame:
     events = dated.select(as_instant("viewed_at").alias("_at"), title_ref().alias("title_id")).join(
         members, "title_id"
     )
-    return events.groupBy(F.window("_at", WINDOW, SLIDE).alias("win"), "category_id", "title_id").agg(
+    return events.groupBy(F.window("_at", "1 day").alias("win"), "category_id", "title_id").agg(
         F.count(F.lit(1)).alias("views")
-    ).select(as_wall_time(F.col("win.end")).alias("window_end"), "category_id", "title_id", "views")
+    ).select(as_wall_time(F.col("win.start")).alias("day"), "category_id", "title_id", "views")
 
 
 def top_titles(counts: DataFrame, k: int = 5) -> DataFrame:
@@ -221,13 +230,14 @@ def top_titles(counts: DataFrame, k: int = 5) -> DataFrame:
 
 
 def trending_writer(counts_folder: str, top_folder: str, k: int = 5):
-    """Upsert updated counts, then re-rank only the (window, category) groups the
-    micro-batch touched and upsert their top ``k``."""
+    """Upsert updated daily counts, then sum and rank only the (window, category) groups
+    that hold a day the micro-batch touched, and upsert their top ``k``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        counts = merge_version(batch, counts_folder, ["window_end", "category_id", "title_id"], batch_id)
-        touched = batch.select("window_end", "category_id").distinct()
-        ranked = top_titles(counts.join(touched, ["window_end", "category_id"], "left_semi"), k)
-        merge_version(ranked, top_folder, ["window_end", "category_id", "rank"], batch_id)
+        daily = merge_version(batch, counts_folder, ["day", "category_id", "title_id"], batch_id)
+        touched = with_window_ends(batch.select("day", "category_id").distinct()).distinct()
+        group = ["window_end", "category_id"]
+        counts = with_window_ends(daily).join(touched, group, "left_semi").groupBy(*group, "title_id").agg(F.sum("views").alias("views"))
+        merge_version(top_titles(counts, k), top_folder, [*group, "rank"], batch_id)
 
     return write
