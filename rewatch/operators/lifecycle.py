@@ -363,7 +363,7 @@ def delete_categories(t: Catalogue, ids: DataFrame) -> tuple[Catalogue, DataFram
     listed = ids.select("category_id").distinct()
     used = t.video_categories.select("category_id").unionByName(t.show_categories.select("category_id"))
     listed = _flag(listed, "category_id", used, "_used")
-    gone = F.broadcast(listed.filter(~F.col("_used")).select("category_id"))
+    gone = bounded_broadcast(listed.filter(~F.col("_used")).select("category_id"))
     followers = t.user_categories.join(gone, "category_id").groupBy("category_id").agg(F.count(F.lit(1)).alias("f"))
     report = listed.join(followers, "category_id", "left").select(
         "category_id",

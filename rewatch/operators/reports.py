@@ -57,7 +57,7 @@ def _category_views(t: Catalogue, as_of, days: int, include_archived: bool) -> D
     link_id = title_ref() if include_archived else F.col("video_id")
     links = t.video_categories.select("category_id", link_id.alias("T")).filter(F.col("T").isNotNull())
     per_category = links.join(weight, "T").groupBy("category_id").agg(F.sum("w").alias("w"))
-    categories = F.broadcast(t.categories.select("category_id", "name"))
+    categories = t.categories.select("category_id", "name")
     return (
         categories.join(per_category, "category_id", "left")
         .groupBy(F.col("name").alias("category"))
@@ -244,10 +244,12 @@ def daily_category_views(t: Catalogue) -> DataFrame:
     return daily.withColumn("views_14d", F.sum("views").over(w).cast("bigint"))
 
 
-def _watched_pairs(t: Catalogue) -> DataFrame:
-    """Distinct (account, id) pairs a viewing points at through either column."""
+def _watched_pairs(t: Catalogue, titles: DataFrame | None = None) -> DataFrame:
+    """Distinct (account, id) pairs a viewing points at through either column, of all ids
+    or of ``titles`` (column ``T``) alone."""
     v = t.viewings.filter(F.col("user_id").isNotNull())
-    return v.select("user_id", referenced_ids(v).alias("T")).distinct()
+    pairs = v.select("user_id", referenced_ids(v).alias("T"))
+    return (pairs if titles is None else pairs.join(titles, "T", "left_semi")).distinct()
 
 
 def favourites_not_watched(t: Catalogue) -> DataFrame:
@@ -269,7 +271,7 @@ def expiring_favourites_alerts(t: Catalogue, as_of=DEFAULT_AS_OF, days: int = 3)
         .select(F.col("video_id").alias("T"), "name", "expires_at")
         .dropDuplicates(["T"])
     )
-    watched = _watched_pairs(t).withColumn("watched", F.lit(True))
+    watched = _watched_pairs(t, soon).withColumn("watched", F.lit(True))
     return (
         favs.join(soon, "T")
         .join(watched, ["user_id", "T"], "left")

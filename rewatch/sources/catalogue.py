@@ -75,14 +75,3 @@ def read_table(spark: SparkSession, path: str, table: str, validate: bool = Fals
 def load_catalogue(spark: SparkSession, path: str, validate: bool = False) -> Catalogue:
     """All twelve tables of the catalogue stored under ``path``."""
     return Catalogue(**{t: read_table(spark, path, t, validate) for t in TABLES})
-
-
-def catalogue_from_frames(frames: dict[str, DataFrame]) -> Catalogue:
-    """Build a catalogue from DataFrames, casting each to its declared schema."""
-    from pyspark.sql import functions as F
-
-    out = {}
-    for name in TABLES:
-        df = frames[name]
-        out[name] = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
-    return Catalogue(**out)
