@@ -5,13 +5,13 @@ from collections import Counter
 from itertools import combinations
 
 from rewatch.functions.components import connected_components
-from rewatch.operators.pairs import top_pairs
+from rewatch.operators.pairs import in_blocks, strong_links, top_pairs
 
 
 def test_equal_scores_lose_no_pair(spark):
     hist = spark.createDataFrame([(u, t, 1) for u in range(3) for t in range(5)], "user_id long, T long, n long")
     for weighted in (False, True):
-        rows = top_pairs(hist, 10, weighted).collect()
+        rows = top_pairs(in_blocks(hist), 10, weighted).collect()
         assert [(r.title1, r.title2, r["count"]) for r in rows] == [(a, b, 3) for a, b in combinations(range(5), 2)]
 
 
@@ -24,8 +24,18 @@ def test_weighted_pairs_equal_a_direct_count(spark):
             counts[a, b] += views[u, a] * views[v, b]
     expected = sorted((-n, pair) for pair, n in counts.items())[:10]
     hist = spark.createDataFrame([(*key, n) for key, n in views.items()], "user_id long, T long, n long")
-    got = top_pairs(hist, 10, weighted=True, seed_titles=6).orderBy("rank").collect()
-    assert [(-r["count"], (r.title1, r.title2)) for r in got] == expected
+    for block_titles in (1000, 3):
+        got = top_pairs(in_blocks(hist, block_titles), 10, weighted=True, seed_titles=6).orderBy("rank").collect()
+        assert [(-r["count"], (r.title1, r.title2)) for r in got] == expected
+
+
+def test_a_long_history_meets_itself_in_blocks(spark):
+    titles = {1: range(60), 2: range(40, 70), 3: [50, 65]}
+    hist = spark.createDataFrame([(u, t, 1) for u, ts in titles.items() for t in ts], "user_id long, T long, n long")
+    counts = Counter(pair for ts in titles.values() for pair in combinations(ts, 2))
+    for block_titles in (7, 1000):
+        links = strong_links(in_blocks(hist, block_titles), 2).collect()
+        assert {(r.title1, r.title2): r["count"] for r in links} == {p: n for p, n in counts.items() if n >= 2}
 
 
 def test_a_long_chain_is_one_component(spark):
