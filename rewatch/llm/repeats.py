@@ -200,6 +200,18 @@ def narrower_entries(entries: DataFrame, length: int, size: int) -> DataFrame:
     return used.mapInArrow(run, ", ".join(f"{n} {'binary' if n == 'data' else 'long'}" for n in names))
 
 
+def shared_places(places: DataFrame, parts: int = 10_000) -> DataFrame:
+    """The ``places`` whose core occurs more than once. A core with more than one in
+    ``parts`` of all places is looked up where the places lie, and there are fewer than
+    ``parts`` such cores; places of the others meet by core."""
+    counted = places.groupBy("core").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+    cores = _stored(counted, "shared-cores")
+    common = F.col("n") > places.count() / parts
+    hot = F.broadcast(cores.filter(common).select("core"))
+    others = places.join(hot, "core", "left_anti").join(cores.filter(~common), "core", "left_semi")
+    return places.join(hot, "core", "left_semi").unionByName(others)
+
+
 def repeated_passages(texts: DataFrame, length: int) -> DataFrame:
     """(doc, sum, first, more): the passages of ``length`` bytes that start at first and
     at ``more`` positions after it also start elsewhere."""
@@ -209,7 +221,7 @@ def repeated_passages(texts: DataFrame, length: int) -> DataFrame:
     twice = lambda n: F.least(n, F.lit(2)).cast("long").alias("times")  # two is as good as many: the phrase occurs again
     lowest = F.min(F.struct(*place)).alias("place")
     places = _stored(phrase_places(texts, length), "phrases")
-    places = _stored(places.join(several(places), "core", "left_semi"), "shared-phrases")
+    places = _stored(shared_places(places), "shared-phrases")
     entries = places.groupBy("core", "phrase").agg(twice(F.count(F.lit(1))), lowest)
     dictionary = _stored(entries.select("core", "phrase", "times", "place.*"), "dictionary")
     found = again(places, dictionary)

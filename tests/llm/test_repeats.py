@@ -63,3 +63,11 @@ def test_each_passage_belongs_to_one_phrase():
     found = list(phrases(data, 64))
     assert [p for first, last, _ in found for p in range(first, last + 1)] == list(range(5000 - 64 + 1))
     assert all(last <= at < first + repeats.trigger_reach(64) for first, last, at in found)
+
+
+@pytest.mark.parametrize("parts", [1, 4, 10_000])
+def test_places_of_common_and_rare_cores_are_found_alike(spark, parts):
+    cores = [7] * 50 + [8] * 2 + [9] * 12 + list(range(100, 130))
+    places = spark.createDataFrame(list(enumerate(cores)), "doc long, core long")
+    shared = repeats.shared_places(places, parts).collect()
+    assert sorted((r.doc, r.core) for r in shared) == [(i, c) for i, c in enumerate(cores) if cores.count(c) > 1]
