@@ -1,8 +1,9 @@
 """Audience estimates with bounded error.
 
-- Distinct viewers per title use HyperLogLog++ sketches (``approx_count_distinct``),
-  merged map-side, so a title with a very large audience costs one sketch per
-  partition instead of a shuffle of its accounts.
+- Distinct viewers per title use HyperLogLog sketches (``hll_sketch_agg``), merged
+  map-side, so a title with a very large audience costs one sketch per partition
+  instead of a shuffle of its accounts. A sketch of a small audience is a short list,
+  and a task that meets many titles sorts them instead of holding all their sketches.
 - The top titles per category and the top co-viewed pairs are answered exactly:
   the per-(category, title) counts are pre-aggregated map-side and ranked with a
   salted two-stage top-k, and the pair counts come from the pruned exact top-k of
@@ -12,6 +13,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +24,7 @@ from rewatch.operators.pairs import account_histories, top_pairs
 from rewatch.sources.catalogue import Catalogue
 
 # Relative standard deviation of the distinct-count sketch: 1% keeps the error
-# far inside 5% of the exact count with about 13 KB per sketch.
+# far inside 5% of the exact count with at most 16 KB per sketch.
 VIEWERS_RSD = 0.01
 
 
@@ -29,7 +32,9 @@ def approx_distinct_viewers_per_title(t: Catalogue, rsd: float = VIEWERS_RSD) ->
     """``(title_id, viewers)``: estimated distinct accounts per title (video_id,
     else archive_id); anonymous viewings count no account."""
     v = t.viewings.select(title_ref().alias("title_id"), "user_id").filter(F.col("title_id").isNotNull())
-    return v.groupBy("title_id").agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("viewers"))
+    # A sketch of 2^n registers has a deviation of 1.04 / sqrt(2^n); Spark takes n from 4 to 21.
+    size = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+    return v.groupBy("title_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", size)).alias("viewers"))
 
 
 def approx_top_titles_per_category(t: Catalogue, as_of=DEFAULT_AS_OF, days: int = 14, k: int = 10) -> DataFrame:

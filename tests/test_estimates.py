@@ -28,6 +28,12 @@ def test_distinct_viewers_within_band(spark, data_dir, dataset):
     assert all(abs(got[k] - n) <= max(2, 0.05 * n) for k, n in exact.items())
 
 
+def test_many_titles_do_not_need_all_their_sketches_in_memory(spark, data_dir):
+    plan = reports.approx_distinct_viewers_per_title(spark, os.path.join(data_dir, "odd"))._jdf.queryExecution().executedPlan()
+    # This kind of aggregation goes over to sorting when it meets many groups.
+    assert "ObjectHashAggregate" in plan.toString()
+
+
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", ["approx_top_titles_per_category", "approx_co_viewed_pairs"])
 def test_exact_answers_match_sql(spark, data_dir, dataset, name):
