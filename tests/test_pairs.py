@@ -5,7 +5,7 @@ from collections import Counter
 from itertools import combinations
 
 from rewatch.functions.components import connected_components
-from rewatch.operators.pairs import in_blocks, strong_links, top_pairs
+from rewatch.operators.pairs import connecting_links, in_blocks, strong_links, top_pairs
 
 
 def test_equal_scores_lose_no_pair(spark):
@@ -38,6 +38,18 @@ def test_a_long_history_meets_itself_in_blocks(spark):
         assert {(r.title1, r.title2): r["count"] for r in links} == {p: n for p, n in counts.items() if n >= 2}
 
 
+def test_clusters_need_no_count_of_every_pair(spark):
+    rng = random.Random(6)
+    seen = {(u, t) for u in range(12) for t in range(30)}  # thirty titles that everyone watched
+    seen |= {(u, t) for u in range(12, 60) for t in rng.sample(range(30, 90), 5)}
+    hist = in_blocks(spark.createDataFrame([(*pair, 1) for pair in seen], "user_id long, T long, n long"), 20)
+    ends = lambda links: links.selectExpr("title1 AS src", "title2 AS dst")
+    every, enough = strong_links(hist, 2), connecting_links(hist, 2, hubs=2).checkpoint()
+    assert sorted(connected_components(ends(enough)).collect()) == sorted(connected_components(ends(every)).collect())
+    assert ends(enough).exceptAll(ends(every)).isEmpty()
+    assert enough.filter("title2 < 30").count() < 60 < every.filter("title2 < 30").count()
+
+
 def test_a_long_chain_is_one_component(spark):
     order = random.Random(2).sample(range(60), 60)
     chain = spark.createDataFrame(list(zip(order, order[1:])) + [(100, 101), (101, 101)], "src long, dst long")
