@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rewatch.functions.columns import distinct_viewings, title_ref
+from rewatch.functions.columns import title_ref
 from rewatch.sources.catalogue import Catalogue
 from rewatch.sources.schema import AVAILABLE, UNAVAILABLE
 
@@ -56,17 +56,20 @@ def account_json(t: Catalogue) -> DataFrame:
     """Everything held about each account as one compact JSON object, without the password.
 
     Each kind of link is gathered per account before it meets the accounts. Repeated follows
-    and copies of a viewing count once; repeated favourites are kept."""
+    and copies of a viewing count once; repeated favourites are kept. Copies are equal, so
+    they have the same account and drop out while its viewings are gathered, in one shuffle."""
 
-    def gathered(rows: DataFrame, name: str, item: Column) -> DataFrame:
-        return rows.groupBy("user_id").agg(F.array_sort(F.collect_list(item)).alias(name))
+    def gathered(rows: DataFrame, name: str, item: Column, collect=F.collect_list) -> DataFrame:
+        return rows.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.array_sort(collect(item)).alias(name))
 
-    viewed = F.struct(F.col("viewing_id").alias("id"), title_ref().alias("video"), F.date_format("viewed_at", JSON_DATE).alias("date"))
+    viewed = F.struct(F.col("viewing_id").alias("id"), title_ref().alias("video"), F.col("viewed_at").alias("date"))
+    dated = lambda v: F.struct(v["id"].alias("id"), v["video"].alias("video"), F.date_format(v["date"], JSON_DATE).alias("date"))
+    viewings = gathered(t.viewings, "visionnages", viewed, F.collect_set)
     parts = {
         "categories": gathered(t.user_categories.select("user_id", "category_id").distinct(), "categories", F.col("category_id")),
         "emissions": gathered(t.subscriptions.select("user_id", "show_id").distinct(), "emissions", F.col("show_id")),
         "favoris": gathered(t.favourites, "favoris", title_ref()),
-        "visionnages": gathered(distinct_viewings(t.viewings), "visionnages", viewed),
+        "visionnages": viewings.withColumn("visionnages", F.transform("visionnages", dated)),
     }
     rows = t.users.drop("password")
     for name, found in parts.items():
