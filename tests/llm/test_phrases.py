@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rewatch.llm import phrases
@@ -71,3 +72,22 @@ def test_a_hash_set_misses_no_member(spark):
     found = HashSet(spark.createDataFrame([(n,) for n in numbers], "h long"), "h")
     assert found.holds(np.array(numbers, np.int64).view(np.uint64)).all()
     assert not found.holds(np.array([2, 9, 32766, 2**26], np.uint64)).any()
+
+
+def test_many_counts_are_handed_over_in_small_parts():
+    class Texts:
+        """Runs a step as one task and keeps the rows of each batch."""
+
+        def mapInArrow(self, run, schema):
+            texts = [" ".join(f"w{i}" for i in range(at, at + 50_000)) for at in range(0, 500_000, 50_000)]
+            batch = pa.RecordBatch.from_arrays([pa.array(["en"] * len(texts)), pa.array(texts)], ["lang", "text"])
+            self.sizes = [len(part) for part in run(iter([batch]))]
+            return self
+
+        def groupBy(self, *columns):
+            raise StopIteration
+
+    texts = Texts()
+    with pytest.raises(StopIteration):
+        phrases.word_counts(texts)
+    assert sum(texts.sizes) == 500_000 and max(texts.sizes) <= 1 << 16
