@@ -37,3 +37,13 @@ def test_null_rows_and_repeated_ids(spark):
     known = corpus_pipeline.known_languages(spark, docs, "")
     assert sorted(r.text for r in known.collect()) == ["another text", "one text", "one text"]
     assert sorted(r.text for r in corpus_pipeline.one_of_each_group(spark, known, "").collect()) == ["another text", "one text"]
+
+
+def test_a_shared_passage_of_fifty_words_goes(spark):
+    # Made-up words; the passage has 51 of them and under 400 bytes.
+    passage = " ".join(f"pas{i:02}" for i in range(51))
+    own = [" ".join(f"{name}{i}{name[0]}" for i in range(60)) for name in ("left", "right")]
+    rows = [(i, f"{text} {passage}", "en", "a", len(text) + 1 + len(passage)) for i, text in enumerate(own)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    left = corpus_pipeline.unrepeated_text(spark, docs, "").collect()
+    assert sorted((r.text.strip(), r.n_chars) for r in left) == sorted((text, len(text)) for text in own)
