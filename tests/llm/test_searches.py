@@ -1,5 +1,6 @@
 """Vector searches, near-duplicates, packing, languages and BPE against plain versions."""
 
+import json
 import os
 import random
 
@@ -159,3 +160,19 @@ def test_texts_without_letters_have_no_language(spark):
     odd = spark.createDataFrame([(1, "½"), (2, "²³ 12 _"), (3, None), (4, ""), (5, "la maison")], "doc_id long, text string")
     found = {r.doc_id: r.lang_pred for r in language.identify(odd, labelled).collect()}
     assert found == {1: "und", 2: "und", 3: "und", 4: "und", 5: "fr"}
+
+
+def test_words_are_only_cut_where_a_token_can_end():
+    vocab = {letter: i for i, letter in enumerate(bpe._byte_letters())}
+    merges = ["a b", "c d", "e f", "g h", "ab cd", "ef gh", "abcd efgh"]
+    vocab |= {merge.replace(" ", ""): 256 + i for i, merge in enumerate(merges)}
+    machine, asked = bpe.Automaton(json.dumps({"model": {"vocab": vocab, "merges": merges}})), []
+
+    class Labels(dict):
+        def get(self, label):
+            asked.append(label)
+            return super().get(label)
+
+    machine.ids = Labels(machine.ids)
+    assert np.frombuffer(machine.encode("abcdxyxy"), "<u4").tolist() == [vocab[t] for t in ("abcd", "x", "y", "x", "y")]
+    assert [x for x in asked if x.startswith(b"abcd")] == [b"abcdxyxy", b"abcd"]
