@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rewatch.functions.workspace import job_folder
 from rewatch.llm import language, packing, repeats, simhash
 
-PASSAGE = 200  # bytes; fifty words of running text are hardly ever shorter
+PASSAGE = 200  # bytes; over fifty words of running text are hardly ever shorter
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
@@ -31,9 +31,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, path: str) -> DataFr
 
 
 def unrepeated_text(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """All documents, without the passages that occur more than once. A character that
-    a passage's edge cuts through goes with it."""
-    left = repeats.remove_repeats(docs, length=PASSAGE, readable=True)
+    """All documents, without the passages of over fifty words, or of 400 bytes, that occur
+    more than once. A character that a passage's edge cuts through goes with it."""
+    long_enough = lambda run: len(run) >= 400 or len(run.split()) > 50
+    left = repeats.remove_repeats(docs, length=PASSAGE, readable=True, goes=long_enough)
     new = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType).alias("n_chars")}
     return left.withColumn("text", F.col("kept")).select(*[new.get(c, F.col("row").getField(c).alias(c)) for c in docs.columns])
 

@@ -40,9 +40,10 @@ def test_null_rows_and_repeated_ids(spark):
 
 
 def test_a_shared_passage_of_fifty_words_goes(spark):
-    # Made-up words; the passage has 51 of them and under 400 bytes.
+    # Made-up words; the passage has 51 of them and under 400 bytes. The line has 40 and stays.
+    line = " ".join(f"lin{i:02}" for i in range(40))
     passage = " ".join(f"pas{i:02}" for i in range(51))
-    own = [" ".join(f"{name}{i}{name[0]}" for i in range(60)) for name in ("left", "right")]
+    own = [f"{line} " + " ".join(f"{name}{i}{name[0]}" for i in range(60)) for name in ("left", "right")]
     rows = [(i, f"{text} {passage}", "en", "a", len(text) + 1 + len(passage)) for i, text in enumerate(own)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     left = corpus_pipeline.unrepeated_text(spark, docs, "").collect()
