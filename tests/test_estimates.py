@@ -80,3 +80,22 @@ def test_every_account_gets_all_suggestions_it_can(spark, data_dir):
         assert r.title_id in live - watched[r.user_id]
     assert got == expected
     assert len({(r.user_id, r["rank"]) for r in rows}) == len(rows)
+
+
+def test_suggestions_do_not_pass_on_proposals_for_every_title(spark):
+    # One account has watched all titles but the three least preferred of them.
+    vectors = "title_id long, x array<float>"
+    titles = spark.createDataFrame([(i, [100.0 - i % 50, 1.0]) for i in range(100)], vectors)
+    accounts = spark.createDataFrame(
+        [(1, [1.0, 0.0], [i for i in range(100) if i not in (48, 49, 99)]), (2, [0.0, 1.0], [0, 500]), (3, [-1.0, 0.0], [])],
+        "user_id long, x array<float>, seen array<long>",
+    )
+    best = learned.preferred_titles(accounts, titles, k=4, candidates=7)
+    got = {}
+    for r in best.orderBy("user_id", "rank").collect():
+        got.setdefault(r.user_id, []).append((r["rank"], r.title_id, r.score))
+    assert got == {
+        1: [(1, 48, 52.0), (2, 49, 51.0), (3, 99, 51.0)],
+        2: [(1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0), (4, 4, 1.0)],
+        3: [(1, 49, -51.0), (2, 99, -51.0), (3, 48, -52.0), (4, 98, -52.0)],
+    }
