@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewatch.functions.columns import DEFAULT_AS_OF, distinct_viewings
+from rewatch.functions.columns import DEFAULT_AS_OF
 from rewatch.functions.workspace import job_folder
 from rewatch.operators import admission
 from rewatch.sources.catalogue import load_catalogue, table_path
@@ -43,8 +43,10 @@ def initial_load(spark: SparkSession, path: str, store: str | None = None, quara
 
     def admit(table: str, decisions: DataFrame, secret: str | None = None) -> None:
         key = KEYS[table][0]
-        rows = distinct_viewings(t.viewings) if table == "viewings" else t.table(table)
-        ruled = rows.join(decisions.select(key, "rule"), key)
+        if table == "viewings":  # decided rows come with all their columns
+            ruled = decisions.drop("accepted", "error_code")
+        else:
+            ruled = t.table(table).join(decisions.select(key, "rule"), key)
         if secret:  # a refused row's secret is not stored anywhere
             ruled = ruled.withColumn(secret, F.when(F.col("rule").isNull(), F.col(secret)))
         ruled = write_table(ruled, os.path.join(root, table))
