@@ -22,6 +22,7 @@ from rewatch.functions.columns import (
     week_start,
     weeks_since,
 )
+from rewatch.functions.joins import bounded_broadcast
 from rewatch.functions.ranking import top_k_per_group
 from rewatch.functions.workspace import ensure_checkpoint_dir
 from rewatch.sources.catalogue import Catalogue
@@ -62,10 +63,13 @@ def recommendation_backtest(t: Catalogue, as_of=DEFAULT_AS_OF, days: int = 14, k
     suggested = past_suggestions(t, as_of, days, k).checkpoint()
     follows = t.user_categories.join(t.categories, "category_id", "left_semi")
     sets = follows.groupBy("user_id").agg(F.array_sort(F.collect_set("category_id")).alias("followed"))
-    sizes = sets.groupBy("followed").agg(F.count(F.lit(1)).alias("n"))
+    # Categories are few and may have most accounts as followers, so the suggestions go to the
+    # sets of categories, which are dealt to all tasks.
+    tasks = int(t.categories.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = sets.repartition(tasks, "followed").groupBy("followed").agg(F.count(F.lit(1)).alias("n"))
     given = (
         sizes.select("followed", "n", F.explode("followed").alias("category_id"))
-        .join(suggested, "category_id")
+        .join(bounded_broadcast(suggested), "category_id")
         .groupBy("week", "followed", "n")
         .agg(F.count_distinct("title_id").alias("titles"))
         .groupBy("week")

@@ -44,3 +44,14 @@ def test_report_matches_sql(spark, data_dir, dataset, name):
     want = result.fetchall()
     assert [f.name for f in df.schema.fields] == [c[0] for c in result.description]
     assert_same_rows(got, want)
+
+
+def test_past_suggestions_are_counted_in_several_tasks(spark, data_dir):
+    from rewatch.operators.backtest import recommendation_backtest
+    from rewatch.sources.catalogue import load_catalogue
+
+    t = load_catalogue(spark, os.path.join(data_dir, "sf0.001"))
+    plan = recommendation_backtest(t)._jdf.queryExecution().executedPlan().toString()
+    # The sets of followed categories are spread out, however few categories there are.
+    assert "hashpartitioning(followed" in plan and "REPARTITION_BY_NUM" in plan
+    assert "hashpartitioning(category_id" not in plan.split("REPARTITION_BY_NUM")[0]
