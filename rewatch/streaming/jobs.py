@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -104,10 +105,11 @@ def _rate_limiter(limit: int, seconds: int):
         if state.exists:
             saved = state.get
             accepted, latest = list(saved[0]), saved[1]
-        rows = pd.concat(list(batches)).sort_values("viewing_id")
+        parts = [(rows["viewing_id"].to_numpy(), rows["_t"].to_numpy()) for rows in batches]
+        ids, times = (np.concatenate(column) for column in zip(*parts))
+        order = np.argsort(ids, kind="stable")
         status = []
-        for t in rows["_t"].to_numpy():
-            t = int(t)
+        for t in times[order].tolist():
             if latest is not None and t < latest:
                 status.append("late")
                 continue
@@ -118,10 +120,9 @@ def _rate_limiter(limit: int, seconds: int):
                 accepted = (accepted + [t])[-limit:]
                 status.append("accepted")
         state.update((accepted, latest))
-        codes = [ERR_RATE_LIMIT if s == "rejected" else None for s in status]
-        yield pd.DataFrame(
-            {"viewing_id": rows["viewing_id"].to_numpy(), "status": status, "error_code": pd.array(codes, "Int32")}
-        )
+        free = np.array([s != "rejected" for s in status])
+        codes = pd.arrays.IntegerArray(np.full(len(free), ERR_RATE_LIMIT, np.int32), free)
+        yield pd.DataFrame({"viewing_id": ids[order], "status": status, "error_code": codes})
 
     return step
 
@@ -132,13 +133,13 @@ def rate_limit_stream(stream: DataFrame, limit: int = LIMIT, seconds: int = SECO
 
     The state of an account is its last ``limit`` accepted times and the latest
     time of its non-late viewings: a constant size per account."""
-    views = distinct_arrivals(stream)
     timed = F.col("user_id").isNotNull() & F.col("viewed_at").isNotNull()
-    free = views.filter(~timed).select(
+    # Copies are equal, so each side drops its own and remembers its own ids only.
+    free = distinct_arrivals(stream.filter(~timed)).select(
         "viewing_id", F.lit("accepted").alias("status"), F.lit(None).cast("int").alias("error_code")
     )
     limited = (
-        views.filter(timed)
+        distinct_arrivals(stream.filter(timed))
         .select("viewing_id", "user_id", epoch_seconds("viewed_at").alias("_t"))
         .groupBy("user_id")
         .applyInPandasWithState(
