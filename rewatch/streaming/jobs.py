@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rewatch.functions.columns import DEFAULT_AS_OF, plus_days, title_ref, ts
+from rewatch.functions.joins import bounded_broadcast
 from rewatch.operators.admission import first_failing
 from rewatch.operators.audits import exclusive_ref_failure
 from rewatch.operators.rate_limit import LIMIT, SECONDS, epoch_seconds
@@ -235,10 +236,13 @@ def trending_writer(counts_folder: str, top_folder: str, k: int = 5):
     that hold a day the micro-batch touched, and upsert their top ``k``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # read again below; without this the whole micro-batch would run twice
         daily = merge_version(batch, counts_folder, ["day", "category_id", "title_id"], batch_id)
-        touched = with_window_ends(batch.select("day", "category_id").distinct()).distinct()
+        touched = bounded_broadcast(with_window_ends(batch.select("day", "category_id").distinct()).distinct())
+        batch.unpersist()
         group = ["window_end", "category_id"]
-        counts = with_window_ends(daily).join(touched, group, "left_semi").groupBy(*group, "title_id").agg(F.sum("views").alias("views"))
+        # Days are brought together by title before each becomes a row for every window.
+        counts = with_window_ends(daily.repartition("category_id", "title_id")).join(touched, group, "left_semi").groupBy(*group, "title_id").agg(F.sum("views").alias("views"))
         merge_version(top_titles(counts, k), top_folder, [*group, "rank"], batch_id)
 
     return write
