@@ -10,11 +10,13 @@ neither loses nor repeats rows:
   (``v=<batch_id>``, replaced on a replay) for tables that are updated in place.
 
 Redelivered copies are dropped with streaming deduplication on viewing_id. Its
-state holds every id seen, so it is kept in RocksDB rather than on the heap.
+state holds every id seen, so it is kept in RocksDB rather than on the heap. The
+views of categories keep what has arrived in a table instead.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import LongType, StructField, StructType
 
 from rewatch.functions.columns import DEFAULT_AS_OF, plus_days, title_ref, ts
 from rewatch.functions.joins import bounded_broadcast
@@ -32,10 +35,10 @@ from rewatch.operators.reports import referenced_ids, title_row_counts
 from rewatch.operators.views import resolve_references
 from rewatch.sources.catalogue import Catalogue
 from rewatch.sources.schema import COLUMNS, ERR_FUTURE_VIEWING, ERR_RATE_LIMIT
-from rewatch.streaming.source import as_instant, as_wall_time, merge_version
+from rewatch.streaming.source import as_instant, as_wall_time, latest_version, merge_version, write_version
 
 WINDOW_DAYS = 14
-LATENESS = "7 days"
+CATEGORY_DAYS = StructType().add("category", "string").add("day", "timestamp_ntz").add("views", "long")
 VIEWING_COLUMNS = [c for c, _ in COLUMNS["viewings"]]
 
 
@@ -83,7 +86,6 @@ def ingest_batch_writer(target: str, quarantine: str):
     """A ``foreachBatch`` function appending a ruled micro-batch: accepted rows to
     ``target``, refused rows with their rule to ``quarantine``, each under the
     batch's own version so that a replayed batch replaces what it wrote."""
-    from rewatch.streaming.source import write_version
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -188,16 +190,37 @@ def with_window_ends(daily: DataFrame) -> DataFrame:
     return daily.withColumn("window_end", F.explode(ends)).drop("day")
 
 
-def category_day_views(stream: DataFrame, t: Catalogue) -> DataFrame:
-    """Views per (category, day), each viewing counted in one day only. Viewings more than
-    seven days behind the watermark are dropped and their days' state is released."""
-    dated = stream.filter(F.col("viewed_at").isNotNull()).withColumn("_at", as_instant("viewed_at"))
-    dated = dated.withWatermark("_at", LATENESS).dropDuplicatesWithinWatermark(["viewing_id"])
-    refs = dated.select("_at", referenced_ids(dated).alias("T"))
-    weighted = refs.join(category_weights(t), "T")
-    return weighted.groupBy(F.window("_at", "1 day").alias("win"), "category").agg(
-        F.sum("w").cast("long").alias("views")
-    ).select("category", as_wall_time(F.col("win.start")).alias("day"), "views")
+def category_day_writer(t: Catalogue, arrived: str, days: str):
+    """A ``foreachBatch`` function that adds a micro-batch to the views per (category, day)
+    in the versioned table ``days``, each viewing counted once and in one day only.
+
+    Which viewings came is kept in ``arrived``, a version per micro-batch. Copies are equal,
+    so an earlier one is looked for among viewings of the same days only."""
+    weights = category_weights(t)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        day = F.col("viewed_at").cast("date").cast("timestamp_ntz").alias("day")
+        dated = batch.filter(F.col("viewed_at").isNotNull()).select("viewing_id", "video_id", "archive_id", day)
+        # All copies meet in one task first: hardly any could be combined before the shuffle.
+        once = distinct_arrivals(dated.repartition("viewing_id"))
+        once.write.mode("overwrite").parquet(os.path.join(arrived, f"v={batch_id}"))
+
+        stored = spark.read.schema(StructType([*dated.schema, StructField("v", LongType())])).parquet(arrived)
+        fresh = stored.filter(F.col("v") == batch_id)
+        first, last = fresh.agg(F.min("day"), F.max("day")).first()
+        if first is None:
+            return
+        earlier = stored.filter((F.col("v") < batch_id) & F.col("day").between(ts(first), ts(last)))
+        if not earlier.isEmpty():
+            fresh = fresh.join(earlier, "viewing_id", "left_anti")
+        counts = fresh.select("day", referenced_ids(fresh).alias("T")).join(weights, "T").select("category", "day", F.col("w").alias("views"))
+        previous = latest_version(spark, days, CATEGORY_DAYS, before=batch_id)
+        if previous is not None:
+            counts = counts.unionByName(previous)
+        write_version(counts.groupBy("category", "day").agg(F.sum("views").alias("views")), days, batch_id)
+
+    return write
 
 
 def category_window_views(daily: DataFrame) -> DataFrame:
