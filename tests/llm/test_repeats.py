@@ -1,11 +1,13 @@
 """Removal of repeated passages against a search that compares all of them."""
 
+import hashlib
+import os
 import random
 from collections import Counter
 
 import pytest
 
-from rewatch.llm import repeats
+from rewatch.llm import jobs, repeats
 from rewatch.llm.repeats import phrases, remove_repeats
 
 
@@ -71,3 +73,13 @@ def test_places_of_common_and_rare_cores_are_found_alike(spark, parts):
     places = spark.createDataFrame(list(enumerate(cores)), "doc long, core long")
     shared = repeats.shared_places(places, parts).collect()
     assert sorted((r.doc, r.core) for r in shared) == [(i, c) for i, c in enumerate(cores) if cores.count(c) > 1]
+
+
+def test_what_is_left_can_be_read(spark, scratch):
+    passage = random.Random(2).randbytes(250).hex()
+    # Both texts go on with a character of the same first byte, so the cut goes through it.
+    texts = {1: f"one {passage}\u00e9 end", 2: f"two{passage}\u00e8", 3: "alone", 4: None}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(os.path.join(scratch, "documents.parquet"))
+    got = {r.doc_id: r for r in jobs.texts_without_repeats(spark, scratch).collect()}
+    assert {i: r.text for i, r in got.items()} == {1: "one \ufffd end", 2: "two\ufffd", 3: "alone", 4: ""}
+    assert got[1].kept_sha256 == hashlib.sha256(b"one \xa9 end").hexdigest()
